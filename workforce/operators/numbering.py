@@ -8,8 +8,12 @@ a large group is spread over many tasks. Each task numbers its rows locally
 per-(partition, group) counts then gives every group's offset in each partition.
 That table has at most (partitions + groups) rows.
 
-The order keys must make the order total (add a unique tie-breaker), so that a
-recomputed partition sorts its rows the same way.
+The order keys must make the order total (add a unique tie-breaker). The
+sorted, id-tagged rows are checkpointed to the shared checkpoint folder before
+the counts are taken: range boundaries come from sampling, so two separate
+evaluations of the sort could split the rows differently, and the checkpoint
+makes both uses read the same ids. It also cuts the lineage, so a lost
+executor recomputes from the checkpoint rather than from the sources.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -27,12 +33,19 @@ def number_rows(
     order_by: Sequence[Column | str],
     partition_by: Sequence[str] = (),
     name: str = "position",
+    few_groups: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its ``partition_by`` group."""
+    """Add ``name``: the 1-based position of each row within its ``partition_by`` group.
+
+    The offsets table has at most (partitions + groups) rows. It is broadcast
+    when there is no grouping or the caller vouches that the groups are few
+    (``few_groups``, e.g. a fixed catalog); otherwise the planner chooses.
+    """
     groups = list(partition_by)
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*[F.col(g) for g in groups], *order_by).withColumn("_rid", F.monotonically_increasing_id())
     ids = (
-        df.orderBy(*[F.col(g) for g in groups], *order_by)
-        .withColumn("_rid", F.monotonically_increasing_id())
+        tagged.checkpoint(eager=True)
         .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )
@@ -44,8 +57,7 @@ def number_rows(
         Window.unboundedPreceding, -1
     )
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    if not groups:
-        # One row per partition: small by construction, so broadcast it.
+    if not groups or few_groups:
         stats = F.broadcast(stats)
     cond = ids["_part"] == stats["_part"]
     for i, g in enumerate(groups):
