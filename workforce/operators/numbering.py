@@ -9,11 +9,11 @@ per-(partition, group) counts then gives every group's offset in each partition.
 That table has at most (partitions + groups) rows.
 
 The order keys must make the order total (add a unique tie-breaker). The
-sorted, id-tagged rows are checkpointed to the shared checkpoint folder before
+sorted, id-tagged rows are written once to the shared checkpoint folder before
 the counts are taken: range boundaries come from sampling, so two separate
-evaluations of the sort could split the rows differently, and the checkpoint
+evaluations of the sort could split the rows differently, and the written copy
 makes both uses read the same ids. It also cuts the lineage, so a lost
-executor recomputes from the checkpoint rather than from the sources.
+executor re-reads those files rather than recomputing from the sources.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce.session import checkpoint_root
+from workforce.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -42,10 +42,9 @@ def number_rows(
     (``few_groups``, e.g. a fixed catalog); otherwise the planner chooses.
     """
     groups = list(partition_by)
-    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*[F.col(g) for g in groups], *order_by).withColumn("_rid", F.monotonically_increasing_id())
     ids = (
-        tagged.checkpoint(eager=True)
+        materialize(tagged, "numbered")
         .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.operators import absence as ops
-from workforce.sources import read_table
+from workforce.session import new_run_dir
+from workforce.sources import read_table, replace_partitions
+from workforce.sources.ingest import AbsenceStore, checked_lines, quarantined_absence
 
 ABSENCE = "absence_events"
 REPORT_COLUMNS = ["source_file", "sheet_row", "work_date", "badge", "name", "section", "absent_hours", "base_hours"]
@@ -93,3 +95,80 @@ def absence_distinct_employees_approx(spark: SparkSession, data_dir: str) -> Dat
 
 def absence_daily_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_rate_quantiles(_lines(spark, data_dir))
+
+
+# --- jobs that write -----------------------------------------------------------------------------
+
+# Loads at or after this instant are the "late" part of the incremental refresh report.
+REFRESH_CUTOFF = "2024-01-01 00:00:00"
+
+
+def run_absence_report(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Whole absence job: ingest (typed lines + quarantine), daily table, monthly, employee-monthly, totals.
+
+    Fails before writing anything when a required column is missing. The
+    coarser reports are rolled up from the stored daily table (smaller than
+    the lines, and read back from storage rather than recomputed).
+    """
+    ops.check_required_columns(events)
+    store = AbsenceStore(spark, f"{root}/ingest")
+    store.load(events)
+    daily_path = f"{root}/daily"
+    ops.daily(store.lines()).write.mode("errorifexists").partitionBy("year_month").parquet(daily_path)
+    daily = spark.read.parquet(daily_path).withColumn("year_month", F.col("year_month").cast("string"))
+    ops.monthly(daily).write.mode("errorifexists").parquet(f"{root}/monthly")
+    ops.employee_monthly(daily).write.mode("errorifexists").parquet(f"{root}/employee_monthly")
+    ops.totals(daily).coalesce(1).write.mode("errorifexists").parquet(f"{root}/totals")
+    return spark.read.parquet(f"{root}/monthly")
+
+
+def build_monthly_store(lines: DataFrame, path: str) -> None:
+    """Write the monthly table, partitioned by month, from lines (with ``loaded_at``)."""
+    ops.monthly(lines).withColumn("touched", F.lit(False)).write.mode("errorifexists").partitionBy(
+        "year_month"
+    ).parquet(path)
+
+
+def refresh_monthly_store(lines: DataFrame, path: str, cutoff: str) -> None:
+    """Recompute, from all lines, every month touched by a line loaded at or after ``cutoff``.
+
+    Only those month partitions are replaced; the set of months is bounded by
+    the calendar and is broadcast to select the lines to recompute.
+    """
+    late = lines.where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(cutoff)))
+    touched = late.select(ops.year_month("work_date").alias("_month")).distinct()
+    affected = lines.join(F.broadcast(touched), ops.year_month("work_date") == F.col("_month"), "left_semi")
+    replace_partitions(ops.monthly(affected).withColumn("touched", F.lit(True)), path, ["year_month"])
+
+
+def read_monthly_store(spark: SparkSession, path: str) -> DataFrame:
+    m = spark.read.parquet(path)
+    return m.select(
+        F.col("year_month").cast("string").alias("year_month"), "absent_hours", "base_hours", "absence_pct", "touched"
+    )
+
+
+def absence_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed absence lines after loading the table into a fresh store (quarantine written alongside)."""
+    store = AbsenceStore(spark, new_run_dir(spark, "absence_ingest"))
+    store.load(read_table(spark, data_dir, ABSENCE))
+    return store.lines()
+
+
+def absence_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable lines with the first failing check."""
+    return quarantined_absence(checked_lines(ops.check_required_columns(read_table(spark, data_dir, ABSENCE))))
+
+
+def absence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_absence_report(spark, read_table(spark, data_dir, ABSENCE), new_run_dir(spark, "absence_report"))
+
+
+def absence_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly table built from loads before the cutoff, then refreshed for months touched after it."""
+    path = new_run_dir(spark, "absence_refresh") + "/monthly"
+    lines = ops.kept_lines(_events(spark, data_dir, REPORT_COLUMNS + ["loaded_at"]), extra=["loaded_at"])
+    cutoff = F.to_timestamp_ntz(F.lit(REFRESH_CUTOFF))
+    build_monthly_store(lines.where(F.col("loaded_at") < cutoff), path)
+    refresh_monthly_store(lines, path, REFRESH_CUTOFF)
+    return read_monthly_store(spark, path)

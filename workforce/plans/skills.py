@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.operators import skills as ops
+from workforce.session import new_run_dir
 from workforce.sources import read_table
 
 # The "matrix as it stood" report looks at this instant.
@@ -137,3 +138,27 @@ def role_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     recs, roles = _records(spark, data_dir)
     return ops.shown_roles(recs, roles)
+
+
+# --- jobs that write -----------------------------------------------------------------------------
+
+
+def run_skill_matrix_report(spark: SparkSession, ratings: DataFrame, staff: DataFrame, roles: DataFrame, root: str) -> DataFrame:
+    """Store the long and wide matrices under ``root``; returns the stored long matrix.
+
+    Fails before writing when role names collide (ignoring case) with each
+    other or with the key columns. Writes nothing when there is no record.
+    """
+    ops.check_matrix_columns([name for _, name in ops.role_list(roles)])
+    recs = ops.records(ratings, staff, roles)
+    long_path, wide_path = f"{root}/matrix_long", f"{root}/matrix_wide"
+    if recs.isEmpty():
+        return ops.matrix_long(recs, roles).limit(0)
+    ops.matrix_long(recs, roles).write.mode("errorifexists").parquet(long_path)
+    ops.matrix_wide(recs, roles).write.mode("errorifexists").parquet(wide_path)
+    return spark.read.parquet(long_path)
+
+
+def skill_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings, staff, roles = _tables(spark, data_dir)
+    return run_skill_matrix_report(spark, ratings, staff, roles, new_run_dir(spark, "skill_matrix_report"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.operators import turnover as ops
+from workforce.session import new_run_dir
 from workforce.sources import read_table
+from workforce.sources.ingest import SpellStore
 
 SPELLS = "employment_spells"
 
@@ -92,3 +94,36 @@ def turnover_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.employment_periods(_typed(spark, data_dir), AS_OF.isoformat())
+
+
+# --- jobs that write -----------------------------------------------------------------------------
+
+
+def run_turnover_report(spark: SparkSession, spells: DataFrame, root: str) -> DataFrame:
+    """Monthly measures of the latest year (up to the as-of month), with labels, stored under ``root``."""
+    typed = ops.typed_spells(spells)
+    year = ops.latest_year(typed).first()["year"]
+    path = f"{root}/turnover_monthly"
+    if year is None:
+        months = spark.range(0).select(F.lit(None).cast("date").alias("month"))
+    else:
+        last = 12 if year < AS_OF.year else AS_OF.month
+        months = ops.month_range(spark, f"{year:04d}-01", f"{year:04d}-{last:02d}")
+    out = ops.with_labels(ops.turnover_measures(ops.counted_spells(typed), months))
+    out.select(
+        "year_month", "month_label", "hires", "exits", "active", "turnover_pct", "turnover_pct_text"
+    ).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_turnover_report(spark, read_table(spark, data_dir, SPELLS), new_run_dir(spark, "turnover_report"))
+
+
+def spells_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed spell rows (every row kept, ``date_ok`` flags unreadable dates) after a load into a fresh store."""
+    store = SpellStore(spark, new_run_dir(spark, "spells_ingest"))
+    store.load(read_table(spark, data_dir, SPELLS))
+    return store.rows().select(
+        "badge", "name", "section", "status", "exit_reason", "hired_at", "exited_at", "loaded_at", "date_ok"
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/workforce-runs/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of recomputing
+    the inputs) and pins down values that must not change between two uses,
+    such as generated ids. One pass, unlike an eager ``checkpoint()``, which
+    evaluates its input twice unless it is cached.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/workforce-materialized/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
