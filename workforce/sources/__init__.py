@@ -1,5 +1,11 @@
 """Table readers, typed ingest with quarantine, and partition-level writers."""
 
-from workforce.sources.tables import read_parquet_or_none, read_table, replace_partitions, table_path
+from workforce.sources.tables import (
+    read_parquet_or_none,
+    read_table,
+    replace_partitions,
+    table_path,
+    upsert_partitions,
+)
 
-__all__ = ["read_parquet_or_none", "read_table", "replace_partitions", "table_path"]
+__all__ = ["read_parquet_or_none", "read_table", "replace_partitions", "table_path", "upsert_partitions"]
