@@ -47,18 +47,19 @@ def _max_id(*columns: DataFrame) -> int:
 # --- roles ---------------------------------------------------------------------------------------
 
 
-def add_roles(roles: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def add_roles(roles: DataFrame, requests: DataFrame, id_floor: int = 0) -> tuple[DataFrame, DataFrame]:
     """New role catalog and the roles it adds.
 
     Null or empty names are refused; blank or padded names are kept as typed.
     A name already in the catalog, or requested earlier, is skipped (exact
-    comparison). New ids continue after the highest role_id, in order of first
-    request time, then name.
+    comparison). New ids continue after the highest role_id (or ``id_floor``,
+    the highest id ever issued, if larger), in order of first request time,
+    then name.
     """
     valid = requests.where(F.col("role").isNotNull() & (F.col("role") != ""))
     firsts = valid.groupBy("role").agg(F.min("requested_at").alias("first_requested_at"))
     fresh = firsts.join(roles.select("role"), "role", "left_anti")
-    start = _max_id(roles.select("role_id"))
+    start = max(_max_id(roles.select("role_id")), id_floor)
     numbered = number_rows(fresh, [F.col("first_requested_at"), F.col("role")])
     added = numbered.select((F.lit(start) + F.col("position")).cast("long").alias("role_id"), "role")
     catalog = roles.select("role_id", "role").unionByName(added)
@@ -89,8 +90,20 @@ class BatchOutcome:
     new_staff: DataFrame
 
 
-def apply_batches(updates: DataFrame, staff: DataFrame, ratings: DataFrame, roles: DataFrame) -> BatchOutcome:
-    """Validate change batches, assign new employee and rating ids, and build the rows to append."""
+def apply_batches(
+    updates: DataFrame,
+    staff: DataFrame,
+    ratings: DataFrame,
+    roles: DataFrame,
+    employee_id_floor: int = 0,
+    rating_id_floor: int = 0,
+) -> BatchOutcome:
+    """Validate change batches, assign new employee and rating ids, and build the rows to append.
+
+    New ids continue after the highest id in the tables, or after the floors
+    (the highest ids ever issued, kept by the caller) when those are larger,
+    so ids of removed rows are never reused.
+    """
     rows = updates.select(*UPDATE_COLUMNS).distinct()
     known = staff.select("employee_id").distinct().withColumn("_known", F.lit(True))
     lookup = roles.groupBy("role").agg(F.min("role_id").alias("role_id"))
@@ -123,7 +136,7 @@ def apply_batches(updates: DataFrame, staff: DataFrame, ratings: DataFrame, role
         "rows",
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")))
 
-    first_employee = _max_id(staff.select("employee_id"), ratings.select("employee_id"))
+    first_employee = max(_max_id(staff.select("employee_id"), ratings.select("employee_id")), employee_id_floor)
     creating = judged.where((F.col("status") == "applied") & F.col("is_new")).select("batch_id")
     new_ids = number_rows(creating, [F.col("batch_id")]).select(
         "batch_id", (F.lit(first_employee) + F.col("position")).cast("long").alias("_new_id")
@@ -141,7 +154,7 @@ def apply_batches(updates: DataFrame, staff: DataFrame, ratings: DataFrame, role
     applied = batches.where(F.col("status") == "applied").select(
         "batch_id", F.col("employee_id").alias("_target")
     )
-    first_rating = _max_id(ratings.select("rating_id"))
+    first_rating = max(_max_id(ratings.select("rating_id")), rating_id_floor)
     to_add = rows.join(applied, "batch_id").select(
         "batch_id",
         F.col("_target").alias("employee_id"),
@@ -205,8 +218,8 @@ def delete_employees(
     )
     return (
         report,
-        staff.join(ids, "employee_id", "left_anti"),
-        ratings.join(ids, "employee_id", "left_anti"),
+        staff.join(ids, "employee_id", "left_anti").select(*staff.columns),
+        ratings.join(ids, "employee_id", "left_anti").select(*ratings.columns),
     )
 
 

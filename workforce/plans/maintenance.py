@@ -25,6 +25,8 @@ from workforce.sources.versions import VersionedTables
 
 SKILL_TABLES = ("job_roles", "staff", "skill_ratings")
 BATCH_LOG = "batch_log"
+HIGH_WATER = "id_high_water"
+HIGH_WATER_COLUMNS = ("role_id", "employee_id", "rating_id")
 BATCH_LOG_SCHEMA = "batch_id long, status string, reason string, employee_id long, ratings_added long"
 # Hash buckets of the stored current-level table; a merge rewrites only touched buckets.
 CURRENT_LEVEL_BUCKETS = 64
@@ -59,7 +61,37 @@ class SkillsStore:
     def request(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def high_water(self) -> dict[str, int]:
+        """Highest role, employee and rating ids ever issued or seen by this store (0 before the first commit)."""
+        marks = self.tables.read(HIGH_WATER)
+        if marks is None:
+            return {c: 0 for c in HIGH_WATER_COLUMNS}
+        row = marks.agg(*[F.max(c).alias(c) for c in HIGH_WATER_COLUMNS]).first()
+        return {c: int(row[c] or 0) for c in HIGH_WATER_COLUMNS}
+
     def commit(self, change: Change) -> int:
+        """Commit the change together with the new id high-water marks.
+
+        The marks are taken before removals apply, so an id that existed once
+        keeps the marks above it even after its rows are gone.
+        """
+        marks = self.high_water()
+        sources = (
+            ("job_roles", "role_id"),
+            ("staff", "employee_id"),
+            ("skill_ratings", "employee_id"),
+            ("skill_ratings", "rating_id"),
+        )
+        for name, col in sources:
+            seen = [self.read(name).select(col)]
+            seen += [df.select(col) for key, df in [*change.append.items(), *change.rewrite.items()] if key == name]
+            for df in seen:
+                v = df.agg(F.max(col)).first()[0]
+                if v is not None:
+                    marks[col] = max(marks[col], int(v))
+        change.rewrite[HIGH_WATER] = self.spark.createDataFrame(
+            [tuple(marks[c] for c in HIGH_WATER_COLUMNS)], ", ".join(f"{c} long" for c in HIGH_WATER_COLUMNS)
+        )
         return self.tables.commit(change.rewrite, change.append, initial=self.source_folders())
 
     def last_segment(self, name: str) -> DataFrame:
@@ -71,7 +103,7 @@ class SkillsStore:
 
 def role_step(store: SkillsStore, roles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new catalog, added roles) for the queued role requests."""
-    return ops.add_roles(roles, store.request("role_requests"))
+    return ops.add_roles(roles, store.request("role_requests"), store.high_water()["role_id"])
 
 
 def batch_step(store: SkillsStore, staff: DataFrame, ratings: DataFrame, roles: DataFrame) -> ops.BatchOutcome:
@@ -79,7 +111,8 @@ def batch_step(store: SkillsStore, staff: DataFrame, ratings: DataFrame, roles:
     pending = store.request("rating_updates").join(
         store.applied_batches().select("batch_id"), "batch_id", "left_anti"
     )
-    return ops.apply_batches(pending, staff, ratings, roles)
+    marks = store.high_water()
+    return ops.apply_batches(pending, staff, ratings, roles, marks["employee_id"], marks["rating_id"])
 
 
 def _rating_rows(outcome: ops.BatchOutcome) -> DataFrame:
