@@ -12,8 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO day, optionally followed by a time of day.
-DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 # Plain decimal number with '.' as separator, optional leading minus.
 NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
 
@@ -25,20 +24,21 @@ def _col(c: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS`` naming a real instant, as TIMESTAMP_NTZ; else null.
 
-    Built from the parsed parts, so the result never depends on the session time zone.
+    One regular-expression test per value; the parts are then cut by position
+    and validated by ``try_make_timestamp_ntz``, so the result never depends
+    on the session time zone.
     """
     t = F.trim(_col(text))
 
     def part(start: int, length: int) -> Column:
         return F.substring(t, start, length).try_cast("int")
 
-    date_only = t.rlike(DATE_ONLY_PATTERN)
-    with_time = t.rlike(DATE_TIME_PATTERN)
+    with_time = F.length(t) == 19
     hour = F.when(with_time, part(12, 2)).otherwise(F.lit(0))
     minute = F.when(with_time, part(15, 2)).otherwise(F.lit(0))
     second = F.when(with_time, part(18, 2)).otherwise(F.lit(0))
     made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
-    return F.when(date_only | with_time, made)
+    return F.when(t.rlike(INSTANT_PATTERN), made)
 
 
 def parse_day(text: Column | str) -> Column:

@@ -90,8 +90,16 @@ def has_keys() -> Column:
 
 
 def kept_lines(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Lines that feed the reports: readable day and keys, each (source_file, sheet_row) once."""
-    return parsed_lines(events, extra).where(has_keys()).dropDuplicates(list(ABSENCE_LINE_KEY))
+    """Lines that feed the reports: readable day and keys, each (source_file, sheet_row) once.
+
+    The null-key test runs before the de-duplication (and reaches the Parquet
+    scan); the readable-day test runs after it, on the parsed column, so each
+    line's text is parsed exactly once.
+    """
+    keyed = parsed_lines(events, extra).where(
+        F.col("badge").isNotNull() & F.col("name").isNotNull() & F.col("section").isNotNull()
+    )
+    return keyed.dropDuplicates(list(ABSENCE_LINE_KEY)).where(F.col("work_date").isNotNull())
 
 
 def _hour_sums() -> list[Column]:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from workforce.operators import absence as ops
 from workforce.session import new_run_dir
-from workforce.sources import read_table, replace_partitions
+from workforce.schemas import ABSENCE_LINE_KEY
+from workforce.sources import read_table, replace_partitions, spread_narrow_input
 from workforce.sources.ingest import AbsenceStore, checked_lines, quarantined_absence
 
 ABSENCE = "absence_events"
@@ -26,7 +27,8 @@ EMPLOYEE_FILTER_BADGE_SUFFIX = "7"
 
 
 def _events(spark: SparkSession, data_dir: str, columns=REPORT_COLUMNS) -> DataFrame:
-    return ops.check_required_columns(read_table(spark, data_dir, ABSENCE)).select(*columns)
+    events = ops.check_required_columns(read_table(spark, data_dir, ABSENCE)).select(*columns)
+    return spread_narrow_input(events, ABSENCE_LINE_KEY)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

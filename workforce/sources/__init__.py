@@ -4,8 +4,9 @@ from workforce.sources.tables import (
     read_parquet_or_none,
     read_table,
     replace_partitions,
+    spread_narrow_input,
     table_path,
     upsert_partitions,
 )
 
-__all__ = ["read_parquet_or_none", "read_table", "replace_partitions", "table_path", "upsert_partitions"]
+__all__ = ["read_parquet_or_none", "read_table", "replace_partitions", "spread_narrow_input", "table_path", "upsert_partitions"]

@@ -73,3 +73,18 @@ def upsert_partitions(
     merged = kept.unionByName(updates.select(*existing.columns))
     merged.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging_path)
     replace_partitions(spark.read.parquet(staging_path), path, partition_cols)
+
+
+def spread_narrow_input(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A small table stored as one file with one row group is read by a single
+    task, so everything up to the first shuffle would run on one core. Such
+    inputs are spread over the cluster, by ``keys`` when the next step groups
+    on them (so that step needs no second shuffle). Inputs that already scan
+    in enough partitions are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
