@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.operators import absence as ops
+from workforce.operators.forecast import section_rate_forecast
 from workforce.session import new_run_dir
 from workforce.schemas import ABSENCE_LINE_KEY
 from workforce.sources import read_table, replace_partitions, spread_narrow_input
@@ -174,3 +175,14 @@ def absence_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     build_monthly_store(lines.where(F.col("loaded_at") < cutoff), path)
     refresh_monthly_store(lines, path, REFRESH_CUTOFF)
     return read_monthly_store(spark, path)
+
+
+# Forecast: fit over this many trailing months, and forecast this many months ahead.
+FORECAST_WINDOW_MONTHS = 12
+FORECAST_HORIZON_MONTHS = 3
+
+
+def absence_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each section's absence rate forecast for the three months after the data ends."""
+    monthly = ops.section_monthly(_lines(spark, data_dir))
+    return section_rate_forecast(monthly, FORECAST_WINDOW_MONTHS, FORECAST_HORIZON_MONTHS)
