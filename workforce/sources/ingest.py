@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from workforce.functions import parse_day, parse_instant, parse_number, text_present_but_invalid, year_month
 from workforce.operators.absence import check_required_columns
 from workforce.operators.turnover import typed_spells
-from workforce.sources.tables import read_parquet_or_none
+from workforce.sources.tables import read_parquet_or_none, spread_narrow_input
 
 ABSENCE_TYPED_COLUMNS = [
     "source_file",
@@ -52,14 +52,16 @@ def absence_failure(work_date: Column, raw_absent: Column, absent: Column, raw_b
     )
 
 
-def checked_lines(events: DataFrame) -> DataFrame:
+def checked_lines(events: DataFrame, for_write: bool = False) -> DataFrame:
     """Each (source_file, sheet_row) once, typed, with ``reason`` (null when the line is clean).
 
-    Range-partitioned by (year_month, source_file, sheet_row) so the
-    de-duplication needs no further shuffle and each month's rows arrive at
-    the writer in a few contiguous tasks (few files per month partition, and
-    a large month still spread over many tasks).
+    With ``for_write``, rows are range-partitioned by (year_month,
+    source_file, sheet_row): the de-duplication then needs no further shuffle,
+    and each month reaches the writer in a few contiguous tasks (few files per
+    month partition, while a large month is still spread over many tasks).
+    Otherwise a hash shuffle on the line key is enough.
     """
+    events = spread_narrow_input(events, ["source_file", "sheet_row"])
     day = parse_day("work_date")
     absent = parse_number("absent_hours")
     base = parse_number("base_hours")
@@ -80,6 +82,8 @@ def checked_lines(events: DataFrame) -> DataFrame:
         F.col("absent_hours").alias("raw_absent_hours"),
         F.col("base_hours").alias("raw_base_hours"),
     )
+    if not for_write:
+        return typed.dropDuplicates(["source_file", "sheet_row"])
     key = ["year_month", "source_file", "sheet_row"]
     return typed.repartitionByRange(*key).dropDuplicates(key)
 
@@ -136,7 +140,7 @@ class AbsenceStore:
         if files.isEmpty():
             return None
         load_id = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        checked = checked_lines(pending).persist()
+        checked = checked_lines(pending, for_write=True).persist()
         try:
             (
                 typed_absence(checked)
