@@ -74,3 +74,11 @@ def test_parse_instant_keeps_time_and_is_zone_free(spark):
 )
 def test_parse_number_accepts_plain_decimals_only(spark, text, number):
     assert _one(spark, parse_number, text, "string") == number
+
+
+def test_month_bounds_and_name(spark):
+    from workforce.functions import month_bounds, month_name
+
+    start, nxt = month_bounds(2024, 12)
+    row = spark.range(1).select(start.alias("s"), nxt.alias("n"), month_name(F.lit(dt.date(2024, 3, 5))).alias("m")).first()
+    assert (row.s, row.n, row.m) == (dt.datetime(2024, 12, 1), dt.datetime(2025, 1, 1), "March")

@@ -83,3 +83,21 @@ def test_directory_and_names_order(spark, skills_dir):
     assert names == [(1, "Bia"), (2, "ana")]
     d = [(r.position, r.employee_id, r.employee_label) for r in plans.employee_directory(spark, skills_dir).orderBy("position").collect()]
     assert d == [(1, 2, "2 - ana"), (2, 1, "1 - Bia"), (3, 3, "3 - Bia")]
+
+
+def test_role_and_name_filters(spark, skills_dir):
+    long = plans.skill_matrix_long(spark, skills_dir)
+    assert ops.filter_roles(long, ["Weld"]).count() == 3
+    assert ops.filter_name(long, "Bia").count() == 6
+    assert ops.filter_name(long, "bia").count() == 0
+
+
+def test_create_skill_tables_leaves_existing_tables(spark, scratch):
+    import tempfile
+
+    from workforce.plans.maintenance import create_skill_tables
+
+    folder = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    assert create_skill_tables(spark, folder) == ["job_roles", "staff", "skill_ratings"]
+    assert create_skill_tables(spark, folder) == []
+    assert spark.read.parquet(f"{folder}/skill_ratings.parquet").count() == 0

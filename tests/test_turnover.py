@@ -99,3 +99,19 @@ def test_employment_periods_merge_overlaps(spark, table_dir):
     folder = table_dir(spark, {"employment_spells": (rows, EMPLOYMENT_SPELLS)})
     got = {r.badge: (r.spells, r.rehires, r.days_employed) for r in plans.employment_periods(spark, folder).collect()}
     assert got == {"7": (4, 3, 12 + 2), "8": (1, 0, 0)}
+
+
+def test_single_month_predicates_agree_with_the_event_method(spark, spells_dir):
+    typed = ops.counted_spells(ops.typed_spells(spark.read.parquet(f"{spells_dir}/employment_spells.parquet")))
+    events = {r.year_month: r for r in ops.turnover_measures(typed, _months(spark, "2024-01", "2024-04")).collect()}
+    for month in range(1, 5):
+        one = ops.measures_for_month(typed, 2024, month).first()
+        e = events[f"2024-{month:02d}"]
+        assert (one.hires, one.exits, one.active, one.turnover_pct) == (e.hires, e.exits, e.active, e.turnover_pct)
+
+
+def test_section_filter_can_select_null(spark, spells_dir):
+    typed = ops.typed_spells(spark.read.parquet(f"{spells_dir}/employment_spells.parquet"))
+    assert ops.filter_sections(typed, ["Adm", None]).count() == 2
+    assert ops.filter_sections(typed, []).count() == 0
+    assert ops.filter_sections(typed, None).count() == 9

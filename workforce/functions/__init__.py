@@ -7,7 +7,9 @@ from workforce.functions.text import (
     cut_to_second,
     day_text,
     hours_hhmm,
+    month_bounds,
     month_label,
+    month_name,
     month_start,
     percent_text,
     staff_label,
@@ -20,7 +22,9 @@ __all__ = [
     "cut_to_second",
     "day_text",
     "hours_hhmm",
+    "month_bounds",
     "month_label",
+    "month_name",
     "month_start",
     "parse_day",
     "parse_instant",

@@ -68,3 +68,16 @@ def cut_to_second(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t).cast("decimal(8,6)")
     )
+
+
+def month_bounds(year: Column | str | int, month: Column | str | int) -> tuple[Column, Column]:
+    """First instant of a month and of the next one, as TIMESTAMP_NTZ (the half-open month [start, next))."""
+    y = F.lit(year) if isinstance(year, int) else _col(year)
+    m = F.lit(month) if isinstance(month, int) else _col(month)
+    start = F.make_date(y, m, F.lit(1))
+    return F.to_timestamp_ntz(start), F.to_timestamp_ntz(F.add_months(start, 1))
+
+
+def month_name(day: Column | str) -> Column:
+    """English full month name, e.g. ``January``."""
+    return F.date_format(_col(day), "MMMM")

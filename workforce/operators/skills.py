@@ -202,6 +202,16 @@ def roster(long: DataFrame) -> DataFrame:
     return number_rows(long, [F.col("name"), F.col("employee_id")], ["role"], few_groups=True)
 
 
+def filter_roles(long: DataFrame, roles: list[str] | None) -> DataFrame:
+    """Keep grid rows of the chosen role names (exact); ``None`` keeps all."""
+    return long if roles is None else long.where(F.col("role").isin(list(roles)))
+
+
+def filter_name(long: DataFrame, name: str | None) -> DataFrame:
+    """Keep grid rows of one exact name, namesakes included; ``None`` keeps all."""
+    return long if name is None else long.where(F.col("name") == F.lit(name))
+
+
 def level_counts(long: DataFrame) -> DataFrame:
     """Grid rows per (role, level)."""
     return long.groupBy("role", "level").agg(F.count(F.lit(1)).alias("employees"))

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workforce.functions import month_label, parse_instant, percent_text, turnover_rate, year_month
+from workforce.functions import month_bounds, month_label, parse_instant, percent_text, turnover_rate, year_month
 from workforce.schemas import TURNOVER_EXCLUDED_EXIT_REASON, TURNOVER_EXCLUDED_STATUS
 
 SPELL_TEXT_COLUMNS = ["badge", "name", "section", "status", "exit_reason"]
@@ -55,6 +55,43 @@ def counted_spells(spells: DataFrame) -> DataFrame:
     )
 
 
+def filter_sections(spells: DataFrame, sections: Sequence[str | None] | None) -> DataFrame:
+    """Keep the chosen sections; ``None`` in the list selects the null section. ``None`` keeps all."""
+    if sections is None:
+        return spells
+    named = [s for s in sections if s is not None]
+    keep = F.col("section").isin(named) if named else F.lit(False)
+    if any(s is None for s in sections):
+        keep = keep | F.col("section").isNull()
+    return spells.where(keep)
+
+
+def hired_in(start: Column, next_start: Column) -> Column:
+    """The spell's hire falls in the month [start, next_start)."""
+    return (F.col("hired_at") >= start) & (F.col("hired_at") < next_start)
+
+
+def exited_in(start: Column, next_start: Column) -> Column:
+    """The spell's exit falls in the month [start, next_start)."""
+    return (F.col("exited_at") >= start) & (F.col("exited_at") < next_start)
+
+
+def active_at(next_start: Column) -> Column:
+    """The spell counts in the closing headcount taken at ``next_start`` (both ends inclusive)."""
+    return (F.col("hired_at") <= next_start) & (F.col("exited_at").isNull() | (F.col("exited_at") >= next_start))
+
+
+def measures_for_month(spells: DataFrame, year: int, month: int) -> DataFrame:
+    """One month's measures by the literal predicates: one filtered aggregate, for single-month lookups."""
+    start, nxt = month_bounds(year, month)
+    out = spells.agg(
+        F.count(F.when(hired_in(start, nxt), 1)).alias("hires"),
+        F.count(F.when(exited_in(start, nxt), 1)).alias("exits"),
+        F.count(F.when(active_at(nxt), 1)).alias("active"),
+    )
+    return out.withColumn("turnover_pct", turnover_rate("hires", "exits", "active"))
+
+
 def _month(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 

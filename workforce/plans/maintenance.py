@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from workforce.operators import maintenance as ops
 from workforce.operators import skills as skills_ops
 from workforce.session import materialize, new_run_dir
-from workforce.sources import read_table, replace_partitions, table_path
+from workforce.schemas import TABLES
+from workforce.sources import read_parquet_or_none, read_table, replace_partitions, table_path
 from workforce.sources.versions import VersionedTables
 
 SKILL_TABLES = ("job_roles", "staff", "skill_ratings")
@@ -230,6 +231,20 @@ def merge_current_levels(spark: SparkSession, path: str, new_ratings: DataFrame,
     replace_partitions(spark.read.parquet(staging), path, ["bucket"])
 
 
+def create_skill_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Create the skills tables, empty with their declared schemas, where they do not exist yet.
+
+    Existing tables are left untouched (``ignore`` mode). Returns the tables created.
+    """
+    created = []
+    for name in SKILL_TABLES:
+        path = table_path(data_dir, name)
+        if read_parquet_or_none(spark, path) is None:
+            spark.createDataFrame([], TABLES[name]).write.mode("ignore").parquet(path)
+            created.append(name)
+    return created
+
+
 # --- (spark, data_dir) entry points --------------------------------------------------------------
 
 
