@@ -12,7 +12,7 @@ from tests.fixtures import absence_tables, skills_tables, spell_tables
 from workforce.operators import absence as absence_ops
 from workforce.plans import absence as absence_jobs
 from workforce.plans import skills as skills_jobs
-from workforce.sources.ingest import ABSENCE_TYPED_COLUMNS, AbsenceStore, SpellStore, checked_lines, typed_absence
+from workforce.sources.ingest import AbsenceStore, SpellStore, both_outputs, checked_lines
 
 
 def _sorted(df):
@@ -38,8 +38,8 @@ def test_ingest_restart_ignores_an_uncommitted_load(spark, table_dir, scratch):
     events = _events(spark, table_dir)
     store = AbsenceStore(spark, tempfile.mkdtemp(prefix="ingest-", dir=scratch))
     # A load that stopped after writing its lines but before recording its commit.
-    stopped = typed_absence(checked_lines(events)).select(*ABSENCE_TYPED_COLUMNS, F.lit("stopped").alias("load_id"))
-    stopped.write.partitionBy("year_month", "load_id").parquet(store.lines_path)
+    stopped = both_outputs(checked_lines(events, for_write=True)).withColumn("load_id", F.lit("stopped"))
+    stopped.write.partitionBy("kind", "year_month", "load_id").parquet(store.lines_path)
     assert store.lines().count() == 0
     store.load(events)
     assert store.lines().count() == 6
@@ -69,7 +69,7 @@ def test_report_writes_every_table(spark, table_dir, scratch):
     assert sorted((r.year_month, r.absent_hours) for r in monthly.collect()) == [
         ("2024-01", 6.0), ("2024-02", 10.25), ("2024-03", 1.0)
     ]
-    for sub in ("daily", "monthly", "employee_monthly", "totals", "ingest/quarantine"):
+    for sub in ("daily", "monthly", "employee_monthly", "totals", "ingest/lines/kind=quarantine"):
         assert os.path.isdir(os.path.join(root, sub)), sub
     totals = spark.read.parquet(os.path.join(root, "totals")).first()
     assert (totals.absent_hhmm, totals.absence_pct_text) == ("17:15", "71.88%")

@@ -1,7 +1,9 @@
 """Typed ingest of workbook lines and spell rows, with a quarantine for unusable rows.
 
 Absence lines land in a typed table partitioned by ``year_month``; lines that
-fail a check go to a quarantine with the first failing reason. Loads are
+fail a check go to a quarantine with the first failing reason. Both are
+written by one job into one folder, told apart by a ``kind`` partition, so a
+load reads and shuffles its input once and caches nothing. Loads are
 idempotent by source file: a commit log (``_commits``) lists every source file
 whose lines were written, and a load skips files already listed. Each load
 writes its files under a ``load_id`` sub-partition and records the commit only
@@ -97,6 +99,27 @@ def quarantined_absence(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def both_outputs(checked: DataFrame) -> DataFrame:
+    """Typed and quarantine rows in one DataFrame, told apart by ``kind``, for a single-pass write.
+
+    A kept line with unreadable hours yields both rows; the raw texts are kept
+    only on quarantine rows.
+    """
+    typed = (F.col("reason").isNull() | F.col("reason").isin("bad_absent_hours", "bad_base_hours"))
+    quarantined = F.col("reason").isNotNull()
+    kinds = F.filter(
+        F.array(F.when(typed, F.lit("typed")), F.when(quarantined, F.lit("quarantine"))), lambda k: k.isNotNull()
+    )
+    rows = checked.withColumn("kind", F.explode(kinds))
+    keep_raw = F.col("kind") == "quarantine"
+    return rows.select(
+        *ABSENCE_TYPED_COLUMNS,
+        F.when(keep_raw, F.col("reason")).alias("reason"),
+        *[F.when(keep_raw, F.col(c)).alias(c) for c in ("raw_work_date", "raw_absent_hours", "raw_base_hours")],
+        "kind",
+    )
+
+
 class AbsenceStore:
     """Typed absence lines, quarantine and commit log below ``root``."""
 
@@ -104,7 +127,6 @@ class AbsenceStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lines_path = f"{self.root}/lines"
-        self.quarantine_path = f"{self.root}/quarantine"
         self.commits_path = f"{self.root}/_commits"
 
     def commits(self) -> DataFrame | None:
@@ -114,19 +136,21 @@ class AbsenceStore:
         c = self.commits()
         return [] if c is None else [r[0] for r in c.select("load_id").distinct().collect()]
 
-    def _committed(self, path: str) -> DataFrame | None:
-        df = read_parquet_or_none(self.spark, path)
+    def _committed(self, kind: str) -> DataFrame | None:
+        df = read_parquet_or_none(self.spark, self.lines_path)
         if df is None:
             return None
-        return df.where(F.col("load_id").isin(self.committed_loads())).drop("load_id")
+        return df.where((F.col("kind") == kind) & F.col("load_id").isin(self.committed_loads()))
 
     def lines(self) -> DataFrame | None:
-        """Committed typed lines (partition-pruned by load and month)."""
-        df = self._committed(self.lines_path)
-        return None if df is None else df.select(*ABSENCE_TYPED_COLUMNS)
+        """Committed typed lines (partition-pruned by kind, load and month)."""
+        df = self._committed("typed")
+        return None if df is None else df.select(*ABSENCE_TYPED_COLUMNS).withColumn(
+            "year_month", F.col("year_month").cast("string")
+        )
 
     def quarantine(self) -> DataFrame | None:
-        df = self._committed(self.quarantine_path)
+        df = self._committed("quarantine")
         return None if df is None else df.select(*QUARANTINE_COLUMNS)
 
     def load(self, events: DataFrame) -> str | None:
@@ -140,24 +164,13 @@ class AbsenceStore:
         if files.isEmpty():
             return None
         load_id = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        checked = checked_lines(pending, for_write=True).persist()
-        try:
-            (
-                typed_absence(checked)
-                .select(*ABSENCE_TYPED_COLUMNS, F.lit(load_id).alias("load_id"))
-                .write.mode("append")
-                .partitionBy("year_month", "load_id")
-                .parquet(self.lines_path)
-            )
-            (
-                quarantined_absence(checked)
-                .withColumn("load_id", F.lit(load_id))
-                .write.mode("append")
-                .partitionBy("load_id")
-                .parquet(self.quarantine_path)
-            )
-        finally:
-            checked.unpersist()
+        (
+            both_outputs(checked_lines(pending, for_write=True))
+            .withColumn("load_id", F.lit(load_id))
+            .write.mode("append")
+            .partitionBy("kind", "year_month", "load_id")
+            .parquet(self.lines_path)
+        )
         stamp = dt.datetime.now().replace(microsecond=0)
         files.select("source_file", F.lit(load_id).alias("load_id"), F.lit(stamp).cast("timestamp_ntz").alias(
             "committed_at"
