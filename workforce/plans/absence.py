@@ -117,7 +117,8 @@ def run_absence_report(spark: SparkSession, events: DataFrame, root: str) -> Dat
     store = AbsenceStore(spark, f"{root}/ingest")
     store.load(events)
     daily_path = f"{root}/daily"
-    ops.daily(store.lines()).write.mode("errorifexists").partitionBy("year_month").parquet(daily_path)
+    daily_rows = ops.daily(store.lines()).hint("rebalance", "year_month")
+    daily_rows.write.mode("errorifexists").partitionBy("year_month").parquet(daily_path)
     daily = spark.read.parquet(daily_path).withColumn("year_month", F.col("year_month").cast("string"))
     ops.monthly(daily).write.mode("errorifexists").parquet(f"{root}/monthly")
     ops.employee_monthly(daily).write.mode("errorifexists").parquet(f"{root}/employee_monthly")
@@ -127,9 +128,8 @@ def run_absence_report(spark: SparkSession, events: DataFrame, root: str) -> Dat
 
 def build_monthly_store(lines: DataFrame, path: str) -> None:
     """Write the monthly table, partitioned by month, from lines (with ``loaded_at``)."""
-    ops.monthly(lines).withColumn("touched", F.lit(False)).write.mode("errorifexists").partitionBy(
-        "year_month"
-    ).parquet(path)
+    rows = ops.monthly(lines).withColumn("touched", F.lit(False)).hint("rebalance", "year_month")
+    rows.write.mode("errorifexists").partitionBy("year_month").parquet(path)
 
 
 def refresh_monthly_store(lines: DataFrame, path: str, cutoff: str) -> None:

@@ -208,7 +208,8 @@ def _bucket() -> F.Column:
 def write_current_levels(spark: SparkSession, recs: DataFrame, path: str) -> None:
     """Store current levels per (employee_id, role_id), partitioned by employee hash bucket."""
     cur = skills_ops.current_levels(recs).select("employee_id", "role_id", "level", "rated_at", "rating_id")
-    cur.select("*", _bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    rows = cur.select("*", _bucket()).hint("rebalance", "bucket")
+    rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
 def merge_current_levels(spark: SparkSession, path: str, new_ratings: DataFrame, staging: str) -> None:
@@ -227,7 +228,7 @@ def merge_current_levels(spark: SparkSession, path: str, new_ratings: DataFrame,
         .agg(latest.alias("_c"))
         .select("employee_id", "role_id", "_c.level", "_c.rated_at", "_c.rating_id", "bucket")
     )
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
+    merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
     replace_partitions(spark.read.parquet(staging), path, ["bucket"])
 
 

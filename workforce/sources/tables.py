@@ -38,7 +38,8 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     ``df`` must not read from ``path`` itself: stage such results first.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -58,20 +59,23 @@ def upsert_partitions(
     stored rows without a newer version are kept, the updated rows replace the
     rest. The merged partitions are staged under ``staging_path`` (a folder the
     caller reserves for this call) and then swapped in with a dynamic partition
-    overwrite. Rows carry full values, so applying the same updates twice gives
+    overwrite. Writes carry a ``rebalance`` hint, so adaptive execution writes
+    a few files per partition and splits a large partition over several tasks. Rows carry full values, so applying the same updates twice gives
     the same table.
     """
     spark = updates.sparkSession
     existing = read_parquet_or_none(spark, path)
     if existing is None:
-        updates.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
+        updates.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
         return
     touched = updates.select(*partition_cols).distinct()
     kept = existing.join(touched, list(partition_cols), "left_semi").join(
         updates.select(*keys), list(keys), "left_anti"
     )
     merged = kept.unionByName(updates.select(*existing.columns))
-    merged.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging_path)
+    merged.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(
+        staging_path
+    )
     replace_partitions(spark.read.parquet(staging_path), path, partition_cols)
 
 
