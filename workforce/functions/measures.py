@@ -1,4 +1,4 @@
-"""Rates reported by the dashboards, as null-safe, ANSI-safe Column expressions."""
+"""Rates shown in the reports, as null-safe, ANSI-safe Column expressions."""
 
 from __future__ import annotations
 

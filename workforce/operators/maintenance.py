@@ -127,7 +127,7 @@ def apply_batches(
         .when(F.col("_bad_role"), F.lit("unknown_role"))
         .when(F.col("_null_level"), F.lit("null_level"))
     )
-    judged = per_batch.select(
+    validated = per_batch.select(
         "batch_id",
         is_new.alias("is_new"),
         reason.alias("reason"),
@@ -137,11 +137,11 @@ def apply_batches(
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")))
 
     first_employee = max(_max_id(staff.select("employee_id"), ratings.select("employee_id")), employee_id_floor)
-    creating = judged.where((F.col("status") == "applied") & F.col("is_new")).select("batch_id")
+    creating = validated.where((F.col("status") == "applied") & F.col("is_new")).select("batch_id")
     new_ids = number_rows(creating, [F.col("batch_id")]).select(
         "batch_id", (F.lit(first_employee) + F.col("position")).cast("long").alias("_new_id")
     )
-    batches = judged.join(new_ids, "batch_id", "left").select(
+    batches = validated.join(new_ids, "batch_id", "left").select(
         "batch_id",
         "status",
         "reason",

@@ -23,8 +23,8 @@ newids AS (
   SELECT batch_id, (SELECT top FROM base) + row_number() OVER (ORDER BY batch_id) AS new_id
   FROM b WHERE reason IS NULL AND is_new
 ),
-judged AS (
+validated AS (
   SELECT b.*, coalesce(b.employee_id, newids.new_id) AS target
   FROM b LEFT JOIN newids USING (batch_id)
 )
-SELECT batch_id, target AS employee_id, name FROM judged WHERE reason IS NULL AND is_new
+SELECT batch_id, target AS employee_id, name FROM validated WHERE reason IS NULL AND is_new
