@@ -42,26 +42,32 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absent and base hours and the absence rate per (badge, name, section, day), with the day's month."""
     return ops.daily(_lines(spark, data_dir))
 
 
 def absence_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absent and base hours per calendar month and the rate of those sums (not an average of daily rates)."""
     return ops.monthly(_lines(spark, data_dir))
 
 
 def absence_employee_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly hours and rate per ``name - badge`` label, pooled across the sections an employee worked in."""
     return ops.employee_monthly(_lines(spark, data_dir))
 
 
 def absence_section_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly hours and rate per section as written (spelling variants stay separate)."""
     return ops.section_monthly(_lines(spark, data_dir))
 
 
 def absence_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly one row of grand totals over every kept line, with ``HH:MM`` and percent text."""
     return ops.totals(_lines(spark, data_dir))
 
 
 def absence_totals_for_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grand totals restricted to the twelve months of 2023 (one row, zeros when nothing is kept)."""
     return ops.totals(ops.filter_months(_lines(spark, data_dir), TOTALS_MONTHS))
 
 
@@ -73,30 +79,37 @@ def absence_employee_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct months present, numbered in ascending order (the month picker's options)."""
     return ops.months_present(_lines(spark, data_dir))
 
 
 def absence_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct ``name - badge`` labels, numbered ignoring case (the employee picker's options)."""
     return ops.employee_labels(_lines(spark, data_dir))
 
 
 def absence_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals numbered in calendar order, the data of the monthly trend chart."""
     return ops.trend(_lines(spark, data_dir))
 
 
 def absence_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and source file, lines loaded on or after the first day of the second month after their work month."""
     return ops.late_lines(read_table(spark, data_dir, ABSENCE, ["source_file", "sheet_row", "work_date", "loaded_at"]))
 
 
 def absence_reload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook lines (source_file, sheet_row) present more than once, with their number of copies."""
     return ops.reload_duplicates(read_table(spark, data_dir, ABSENCE, ["source_file", "sheet_row"]))
 
 
 def absence_distinct_employees_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct badges per month (HyperLogLog++, 1% relative standard deviation)."""
     return ops.distinct_employees_approx(_events(spark, data_dir))
 
 
 def absence_daily_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the daily rates of each month."""
     return ops.daily_rate_quantiles(_lines(spark, data_dir))
 
 
@@ -145,6 +158,7 @@ def refresh_monthly_store(lines: DataFrame, path: str, cutoff: str) -> None:
 
 
 def read_monthly_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored monthly table with its ``touched`` flag."""
     m = spark.read.parquet(path)
     return m.select(
         F.col("year_month").cast("string").alias("year_month"), "absent_hours", "base_hours", "absence_pct", "touched"
@@ -164,6 +178,7 @@ def absence_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the whole absence job into a fresh folder and returns the stored monthly report."""
     return run_absence_report(spark, read_table(spark, data_dir, ABSENCE), new_run_dir(spark, "absence_report"))
 
 

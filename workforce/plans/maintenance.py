@@ -259,6 +259,7 @@ def add_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_role_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct role text of the change requests with the id of the exact catalog name, else null."""
     return ops.resolve_role_ids(read_table(spark, data_dir, "rating_updates"), read_table(spark, data_dir, "job_roles"))
 
 
@@ -275,10 +276,12 @@ def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested id: whether staff had it and how many ratings were removed with it."""
     return run_removals(_store(spark, data_dir, "delete_employees")).select("employee_id", "found", "ratings_removed")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking the skills tables' keys, foreign keys, non-null columns or level range."""
     return ops.constraint_violations(
         read_table(spark, data_dir, "job_roles"),
         read_table(spark, data_dir, "staff"),

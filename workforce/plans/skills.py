@@ -27,115 +27,138 @@ def _records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def skill_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating of a known employee in a known role, with the staff name and role name."""
     recs, _ = _records(spark, data_dir)
     return recs.select("rating_id", "employee_id", "name", "role", "level", "rated_at")
 
 
 def skill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's records numbered oldest first (rating time, then rating id)."""
     recs, _ = _records(spark, data_dir)
     return ops.history(recs).select("employee_id", "position", "rating_id", "role", "level", "rated_at")
 
 
 def skill_current_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and time of each (employee, role)'s newest record (highest rating id)."""
     recs, _ = _records(spark, data_dir)
     return ops.current_levels(recs).select("employee_id", "role_id", "role", "level", "rated_at")
 
 
 def skill_first_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oldest recorded level per rated employee and every role, 0 where unrated."""
     recs, roles = _records(spark, data_dir)
     first = ops.first_levels(recs).select("employee_id", "name", "role_id", "level")
     return ops.grid(first, roles).select("employee_id", "role_id", "role", F.col("level").alias("first_level"))
 
 
 def skill_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated employee against every role with the current level, 0 where unrated."""
     recs, roles = _records(spark, data_dir)
     return ops.matrix_long(recs, roles)
 
 
 def skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide matrix: one row per rated employee, one level column per role name in catalog order."""
     recs, roles = _records(spark, data_dir)
     return ops.matrix_wide(recs, roles)
 
 
 def skill_matrix_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide matrix melted back to one row per employee and role (equals the long matrix)."""
     recs, roles = _records(spark, data_dir)
     return ops.matrix_unpivot(ops.matrix_wide(recs, roles))
 
 
 def skill_matrix_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long matrix as it stood before 2023-01-01, from the records rated before then."""
     recs, roles = _records(spark, data_dir)
     return ops.matrix_long(ops.as_of(recs, MATRIX_AS_OF), roles)
 
 
 def skill_daily_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last level per employee, role and day (same-second ties go to the higher rating id)."""
     recs, _ = _records(spark, data_dir)
     return ops.daily_last(recs).select("employee_id", "role", "rated_on", "level", "day_text")
 
 
 def skill_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily levels with a missing level carried forward within each employee and role."""
     recs, _ = _records(spark, data_dir)
     return ops.forward_fill(ops.daily_last(recs)).select("employee_id", "role", "rated_on", "level")
 
 
 def employee_id_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated name resolved to the employee of its oldest record."""
     recs, _ = _records(spark, data_dir)
     return ops.id_by_name(recs)
 
 
 def skill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rated name, the daily levels of the employee it resolves to, numbered by day then role."""
     recs, _ = _records(spark, data_dir)
     return ops.timeline(recs).select("name", "employee_id", "position", "role", "rated_on", "level", "day_text")
 
 
 def skill_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose level differs from the previous record of the same employee and role."""
     recs, _ = _records(spark, data_dir)
     return ops.level_changes(recs)
 
 
 def skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid rows per name (namesakes together), numbered strongest level first."""
     recs, roles = _records(spark, data_dir)
     return ops.profile(ops.matrix_long(recs, roles)).select("name", "position", "employee_id", "role", "level")
 
 
 def role_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid rows per role, numbered by employee name."""
     recs, roles = _records(spark, data_dir)
     return ops.roster(ops.matrix_long(recs, roles)).select("role", "position", "employee_id", "name", "level")
 
 
 def role_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rated employees at each level of each role."""
     recs, roles = _records(spark, data_dir)
     return ops.level_counts(ops.matrix_long(recs, roles))
 
 
 def rated_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff members with at least one record."""
     ratings, staff, roles = _tables(spark, data_dir)
     return ops.rated_employees(ratings, staff, roles)
 
 
 def rated_employee_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct names of rated employees, numbered in code point order."""
     ratings, staff, roles = _tables(spark, data_dir)
     return ops.names_in_order(ops.rated_employees(ratings, staff, roles))
 
 
 def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated employees numbered by name ignoring case, with ``id - name`` labels."""
     ratings, staff, roles = _tables(spark, data_dir)
     return ops.directory(ops.rated_employees(ratings, staff, roles))
 
 
 def staff_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff members with no record, who therefore never appear in the matrix."""
     ratings, staff, roles = _tables(spark, data_dir)
     return ops.unrated_staff(ratings, staff, roles)
 
 
 def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by two or more staff rows, with the number of ids and the smallest id."""
     return ops.namesakes(read_table(spark, data_dir, "staff"))
 
 
 def role_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role catalog numbered by role id."""
     return ops.catalog_in_order(read_table(spark, data_dir, "job_roles"))
 
 
 def matrix_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roles shown in the matrix: the whole catalog once anyone has a record."""
     recs, roles = _records(spark, data_dir)
     return ops.shown_roles(recs, roles)
 
@@ -160,5 +183,6 @@ def run_skill_matrix_report(spark: SparkSession, ratings: DataFrame, staff: Data
 
 
 def skill_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the skills-matrix job into a fresh folder and returns the stored long matrix."""
     ratings, staff, roles = _tables(spark, data_dir)
     return run_skill_matrix_report(spark, ratings, staff, roles, new_run_dir(spark, "skill_matrix_report"))

@@ -36,18 +36,22 @@ def _reporting_months_upto_as_of(typed: DataFrame) -> DataFrame:
 
 
 def turnover_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct years of every readable hire and exit, over all rows (the year picker's options)."""
     return ops.years_present(_typed(spark, data_dir))
 
 
 def turnover_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the latest hire or exit year, the default reporting year."""
     return ops.latest_year(_typed(spark, data_dir))
 
 
 def turnover_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sections over all rows, null included (the section picker's options)."""
     return read_table(spark, data_dir, SPELLS, ["section"]).distinct()
 
 
 def reporting_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reportable (year, month) pairs: whole years before the as-of year, then months up to the as-of month."""
     return ops.reporting_months(ops.years_present(_typed(spark, data_dir)), AS_OF.year, AS_OF.month)
 
 
@@ -76,6 +80,7 @@ def turnover_monthly_by_section(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def headcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing headcount for every month from January 1995 to June 2024."""
     typed = _typed(spark, data_dir)
     months = ops.month_range(spark, HEADCOUNT_FIRST_MONTH, HEADCOUNT_LAST_MONTH)
     return ops.turnover_measures(ops.counted_spells(typed), months).select("year_month", "active")
@@ -93,6 +98,7 @@ def turnover_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per badge: distinct spells, rehires and distinct days employed across overlapping spells."""
     return ops.employment_periods(_typed(spark, data_dir), AS_OF.isoformat())
 
 
@@ -117,6 +123,7 @@ def run_turnover_report(spark: SparkSession, spells: DataFrame, root: str) -> Da
 
 
 def turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the turnover job into a fresh folder and returns the stored monthly series of the latest year."""
     return run_turnover_report(spark, read_table(spark, data_dir, SPELLS), new_run_dir(spark, "turnover_report"))
 
 
