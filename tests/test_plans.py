@@ -52,3 +52,11 @@ def test_turnover_scans_spells_once(spark, sf0001):
 def test_skill_grid_has_no_cross_join(spark, sf0001):
     text = plan_text(skills.skill_matrix_long(spark, sf0001))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("fn", [absence.absence_monthly, absence.absence_daily, absence.absence_employee_monthly])
+def test_absence_reports_shuffle_twice(spark, sf0001, fn):
+    """One shuffle on the line key (reused by the de-duplication) and one for the report's grain."""
+    text = plan_text(fn(spark, sf0001))
+    exchanges = [line for line in text.split("\n") if "Exchange " in line and "Broadcast" not in line]
+    assert len(exchanges) == 2, exchanges
