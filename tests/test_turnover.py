@@ -93,12 +93,13 @@ def test_employment_periods_merge_overlaps(spark, table_dir):
         ("7", "n", "S", "D", "r", "2024-01-05", "2024-01-12", t),  # overlaps the first
         ("7", "n", "S", "D", "r", "2024-01-05", "2024-01-12", t),  # exact repeat counts once
         ("7", "n", "S", "A", None, "2024-06-29", None, t),  # open until the as-of date
+        ("7", "n", "S", "A", None, "2024-06-29 00:00:00", None, t),  # same spell, other text: not a repeat
         ("7", "n", "S", "D", "r", "2024-03-10", "2024-03-01", t),  # ends before it starts
         ("8", "m", "S", "D", "r", "n/a", "2024-03-01", t),  # no hire
     ]
     folder = table_dir(spark, {"employment_spells": (rows, EMPLOYMENT_SPELLS)})
     got = {r.badge: (r.spells, r.rehires, r.days_employed) for r in plans.employment_periods(spark, folder).collect()}
-    assert got == {"7": (4, 3, 12 + 2), "8": (1, 0, 0)}
+    assert got == {"7": (5, 4, 12 + 2), "8": (1, 0, 0)}
 
 
 def test_single_month_predicates_agree_with_the_event_method(spark, spells_dir):

@@ -198,15 +198,15 @@ def with_labels(measures: DataFrame) -> DataFrame:
     )
 
 
-def employment_periods(typed: DataFrame, open_until: str) -> DataFrame:
+def employment_periods(spells: DataFrame, open_until: str) -> DataFrame:
     """Per badge: distinct spells, rehires and distinct calendar days employed.
 
-    Exact repeats count once. A spell covers its hire date to its exit date
+    Exact repeats of a raw row count once. A spell covers its hire date to its exit date
     inclusive, or to ``open_until`` when it has no exit; one with no hire, or
     ending before it starts, covers nothing. Overlapping spells are merged
     (gaps and islands over each badge's own spells) so no day counts twice.
     """
-    spells = typed.distinct()
+    spells = typed_spells(spells.distinct())
     start = F.to_date("hired_at")
     end = F.coalesce(F.to_date("exited_at"), F.to_date(F.lit(open_until)))
     covers = F.col("hired_at").isNotNull() & (

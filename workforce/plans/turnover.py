@@ -99,7 +99,7 @@ def turnover_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per badge: distinct spells, rehires and distinct days employed across overlapping spells."""
-    return ops.employment_periods(_typed(spark, data_dir), AS_OF.isoformat())
+    return ops.employment_periods(read_table(spark, data_dir, SPELLS), AS_OF.isoformat())
 
 
 # --- jobs that write -----------------------------------------------------------------------------
