@@ -141,6 +141,33 @@ def section_monthly(lines: DataFrame) -> DataFrame:
     )
 
 
+def event_monthly(lines: DataFrame) -> DataFrame:
+    """One row per (year_month, event): absent hours, their share of the month's absent hours, lines.
+
+    Shows which kinds of absence drive a month's rate. Events are compared as
+    written; a null event is its own group. The share is 0 when the month has
+    no absent hours.
+    """
+    per_event = lines.groupBy(year_month("work_date").alias("year_month"), "event").agg(
+        F.coalesce(F.sum("absent_hours"), F.lit(0.0)).alias("absent_hours"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    # Events include free-text notes, so a month may hold very many of them: the
+    # month totals come from their own aggregate (one row per calendar month,
+    # small enough to broadcast) rather than a window over each month's events.
+    totals = per_event.groupBy("year_month").agg(F.sum("absent_hours").alias("_month_total"))
+    month_total = F.col("_month_total")
+    return per_event.join(F.broadcast(totals), "year_month").select(
+        "year_month",
+        "event",
+        "absent_hours",
+        F.when(month_total != 0, F.col("absent_hours") / month_total * F.lit(100.0)).otherwise(F.lit(0.0)).alias(
+            "share_pct"
+        ),
+        "lines",
+    )
+
+
 def filter_months(lines: DataFrame, months: Sequence[str] | None) -> DataFrame:
     """Keep lines whose ``YYYY-MM`` is in ``months``; ``None`` keeps all, ``[]`` keeps none."""
     if months is None:

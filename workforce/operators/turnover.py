@@ -161,6 +161,14 @@ def turnover_measures(spells: DataFrame, months: DataFrame, by: Sequence[str] =
     return measures_from_events(month_events(spells, by), months, by)
 
 
+def exit_reasons(counted: DataFrame) -> DataFrame:
+    """Exits per (year of exit, exit reason as written), over counted spells with a readable exit."""
+    exits = counted.where(F.col("exited_at").isNotNull())
+    return exits.groupBy(F.year("exited_at").cast("int").alias("year"), "exit_reason").agg(
+        F.count(F.lit(1)).alias("exits")
+    )
+
+
 def years_present(typed: DataFrame) -> DataFrame:
     """Distinct non-null years of every parsed hire and exit instant."""
     years = typed.select(F.explode(F.array(F.year("hired_at"), F.year("exited_at"))).alias("year"))

@@ -78,6 +78,12 @@ def absence_employee_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.employee_monthly(chosen)
 
 
+def absence_event_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absent hours per month and event type, with each event's share of the month's absent hours."""
+    lines = ops.kept_lines(_events(spark, data_dir, REPORT_COLUMNS + ["event"]), extra=["event"])
+    return ops.event_monthly(lines)
+
+
 def absence_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct months present, numbered in ascending order (the month picker's options)."""
     return ops.months_present(_lines(spark, data_dir))

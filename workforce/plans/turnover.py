@@ -79,6 +79,11 @@ def turnover_monthly_by_section(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select("section", "year_month", "hires", "exits", "active", "turnover_pct")
 
 
+def turnover_exit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits per year and exit reason, after the turnover exclusions (why people leave, year by year)."""
+    return ops.exit_reasons(ops.counted_spells(_typed(spark, data_dir)))
+
+
 def headcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing headcount for every month from January 1995 to June 2024."""
     typed = _typed(spark, data_dir)
