@@ -168,6 +168,21 @@ def event_monthly(lines: DataFrame) -> DataFrame:
     )
 
 
+def top_employees(lines: DataFrame, k: int) -> DataFrame:
+    """Per month, the ``k`` employee labels with the most absent hours (ties: label order), ranked from 1.
+
+    A month holds every employee who worked in it, so the ranking uses the
+    range-partitioned numbering rather than one window per month.
+    """
+    per_employee = employee_monthly(lines)
+    ranked = number_rows(
+        per_employee, [F.col("absent_hours").desc(), F.col("employee_label")], ["year_month"], name="rank", few_groups=True
+    )
+    return ranked.where(F.col("rank") <= k).select(
+        "year_month", "rank", "employee_label", "absent_hours", "base_hours", "absence_pct"
+    )
+
+
 def filter_months(lines: DataFrame, months: Sequence[str] | None) -> DataFrame:
     """Keep lines whose ``YYYY-MM`` is in ``months``; ``None`` keeps all, ``[]`` keeps none."""
     if months is None:

@@ -84,6 +84,15 @@ def absence_event_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.event_monthly(lines)
 
 
+# Size of the per-month ranking of employees by absent hours.
+TOP_EMPLOYEES = 10
+
+
+def absence_top_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the ten employees with the most absent hours, ranked (ties broken by label)."""
+    return ops.top_employees(_lines(spark, data_dir), TOP_EMPLOYEES)
+
+
 def absence_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct months present, numbered in ascending order (the month picker's options)."""
     return ops.months_present(_lines(spark, data_dir))
