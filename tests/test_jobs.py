@@ -1,4 +1,7 @@
-"""Jobs that write: idempotent loads, restarts, failure before writing, partition refresh."""
+"""Jobs that write: idempotent loads, restarts, failure before writing, partition refresh.
+
+Inputs are the invented tables of ``tests.fixtures`` and a few made-up lines.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Maintenance jobs: role additions, change batches, removals, audit, reruns and id reuse."""
+"""Maintenance jobs: role additions, change batches, removals, audit, reruns and id reuse.
+
+All names, requests and batches below are made up for the tests.
+"""
 
 from __future__ import annotations
 

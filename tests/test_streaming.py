@@ -1,4 +1,7 @@
-"""Streaming jobs on a small made-up feed: late months, reloaded copies, a restart."""
+"""Streaming jobs on a small made-up feed: late months, reloaded copies, a restart.
+
+The workbook lines and spells below are invented for the tests.
+"""
 
 from __future__ import annotations
 

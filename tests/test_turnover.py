@@ -1,4 +1,7 @@
-"""Turnover measures on hand-made spells covering every boundary rule."""
+"""Turnover measures on hand-made spells covering every boundary rule.
+
+The spells are invented for the tests (see ``tests.fixtures``).
+"""
 
 from __future__ import annotations
 
