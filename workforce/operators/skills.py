@@ -55,9 +55,12 @@ def records(ratings: DataFrame, staff: DataFrame, roles: DataFrame) -> DataFrame
 
 def current_levels(recs: DataFrame) -> DataFrame:
     """Per (employee_id, role_id): level and rated_at of the record with the highest rating_id."""
-    latest = F.max_by(F.struct("level", "rated_at", "rating_id"), "rating_id")
-    return recs.groupBy("employee_id", "name", "role_id", "role").agg(latest.alias("_c")).select(
-        "employee_id", "name", "role_id", "role", "_c.level", "_c.rated_at", "_c.rating_id"
+    # rating_id is unique, so each max_by picks from the same record; fixed-width
+    # values keep this a hash aggregation (a struct value would force sorting).
+    return recs.groupBy("employee_id", "name", "role_id", "role").agg(
+        F.max_by("level", "rating_id").alias("level"),
+        F.max_by("rated_at", "rating_id").alias("rated_at"),
+        F.max("rating_id").alias("rating_id"),
     )
 
 

@@ -221,12 +221,15 @@ def merge_current_levels(spark: SparkSession, path: str, new_ratings: DataFrame,
     fresh = new_ratings.select("employee_id", "role_id", "level", "rated_at", "rating_id", _bucket())
     touched = fresh.select("bucket").distinct()
     stored = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-    latest = F.max_by(F.struct("level", "rated_at", "rating_id"), "rating_id")
     merged = (
         stored.unionByName(fresh)
         .groupBy("bucket", "employee_id", "role_id")
-        .agg(latest.alias("_c"))
-        .select("employee_id", "role_id", "_c.level", "_c.rated_at", "_c.rating_id", "bucket")
+        .agg(
+            F.max_by("level", "rating_id").alias("level"),
+            F.max_by("rated_at", "rating_id").alias("rated_at"),
+            F.max("rating_id").alias("rating_id"),
+        )
+        .select("employee_id", "role_id", "level", "rated_at", "rating_id", "bucket")
     )
     merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
     replace_partitions(spark.read.parquet(staging), path, ["bucket"])

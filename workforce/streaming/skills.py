@@ -24,14 +24,17 @@ def current_level_stream(ratings: DataFrame, staff: DataFrame, roles: DataFrame)
     recs = ratings.join(staff.select("employee_id").distinct(), "employee_id").join(
         checked_roles(roles.select("role_id").distinct()), "role_id"
     )
-    latest = F.max_by(F.struct("level", "rated_at", "rating_id"), "rating_id")
-    cur = recs.groupBy("employee_id", "role_id").agg(latest.alias("_c"))
+    cur = recs.groupBy("employee_id", "role_id").agg(
+        F.max_by("level", "rating_id").alias("level"),
+        F.max_by("rated_at", "rating_id").alias("rated_at"),
+        F.max("rating_id").alias("rating_id"),
+    )
     return cur.select(
         "employee_id",
         "role_id",
-        "_c.level",
-        "_c.rated_at",
-        "_c.rating_id",
+        "level",
+        "rated_at",
+        "rating_id",
         F.pmod(F.xxhash64("employee_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
     )
 
