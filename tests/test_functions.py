@@ -42,6 +42,7 @@ def test_percent_text_rounds_the_binary_value_half_even_without_grouping(spark,
         ("", None),
         ("n/a", None),
         ("2024-01-10 25:00:00", None),
+        ("2024-01-10 00:00:60", None),
         (None, None),
     ],
 )

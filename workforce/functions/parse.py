@@ -38,7 +38,8 @@ def parse_instant(text: Column | str) -> Column:
     minute = F.when(with_time, part(15, 2)).otherwise(F.lit(0))
     second = F.when(with_time, part(18, 2)).otherwise(F.lit(0))
     made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
-    return F.when(t.rlike(INSTANT_PATTERN), made)
+    # make_timestamp_ntz rolls a seconds value of 60 into the next minute; it is not a real instant.
+    return F.when(t.rlike(INSTANT_PATTERN) & (second < F.lit(60)), made)
 
 
 def parse_day(text: Column | str) -> Column:
