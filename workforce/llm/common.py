@@ -23,3 +23,12 @@ def ascii_lower(text: Column) -> Column:
 def text_or_empty(docs: DataFrame, column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(docs[column], F.lit(""))
+
+
+def each(values: Column) -> Column:
+    """``explode`` for arrays that are costly to compute; an empty array gives one null.
+
+    For a plain ``explode`` the optimizer adds a check for empty arrays, which
+    repeats the whole expression, once for every element where it is nested.
+    """
+    return F.explode_outer(values)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workforce.llm.common import ascii_lower
+from workforce.llm.common import ascii_lower, each
 from workforce.session import materialize
 from workforce.sources import read_table
 
@@ -62,24 +62,24 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     def windows(words: Column) -> Column:
         return F.when(F.size(words) >= WINDOW, runs(words, WINDOW)).otherwise(F.array(F.array_join(words, " ")))
 
-    wanted = item_words.select("item_id", F.explode(F.array_distinct(windows(F.col("words")))).alias("window")).distinct()
+    wanted = item_words.select("item_id", each(F.array_distinct(windows(F.col("words")))).alias("window")).distinct()
     wanted = checked_broadcast(materialize(wanted, "benchmark-windows"))
 
     # words and hashes are columns of their own, so that they are computed once per row and not once per run
     long_items = item_words.where(F.size("words") >= WINDOW).withColumn("hashes", gram_hashes(F.col("words")))
     whole_items = item_words.where(F.size("words") < WINDOW).select(F.xxhash64(F.array_join("words", " ")).alias("print"))
-    item_prints = long_items.select(F.explode(winnowed(F.col("hashes"))).alias("print")).union(whole_items).distinct()
+    item_prints = long_items.select(each(winnowed(F.col("hashes"))).alias("print")).union(whole_items).distinct()
     item_prints = checked_broadcast(materialize(item_prints, "benchmark-fingerprints"))
 
     prints = docs.select("_row", words_of(docs["text"]).alias("words")).withColumn("hashes", gram_hashes(F.col("words")))
-    whole = [F.transform(runs(F.col("words"), n), F.xxhash64) for n in sorted(short)]
-    prints = prints.select("_row", F.explode(F.concat(winnowed(F.col("hashes")), *whole)).alias("print"))
+    whole = [F.transform(runs(F.col("words"), n), lambda w: F.xxhash64(w)) for n in sorted(short)]
+    prints = prints.select("_row", each(F.concat(winnowed(F.col("hashes")), *whole)).alias("print"))
     suspects = materialize(prints.join(item_prints, "print", "left_semi").select("_row").distinct(), "suspects")
 
     found = None
     suspected = docs.join(suspects, "_row", "left_semi").select("_row", words_of(docs["text"]).alias("words"))
     for size in sizes:
-        places = suspected.select("_row", F.posexplode(runs(F.col("words"), size)).alias("first", "window"))
+        places = suspected.select("_row", F.posexplode_outer(runs(F.col("words"), size)).alias("first", "window"))
         hits = places.join(wanted, "window").select("_row", "first", (F.col("first") + size - 1).alias("last"), "item_id")
         found = hits if found is None else found.unionByName(hits)
     return found

@@ -187,6 +187,23 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     return slim.mapInArrow(each, schema).withColumnRenamed("key", key)
 
 
+def keep_below(docs: DataFrame, model: Model, threshold: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns, in one pass."""
+    index = {f: i for i, f in enumerate(model.weights)}
+    if not index:
+        return docs
+    weights = np.array([*model.weights.values()], np.float64)
+    most = np.log(threshold / (1 - threshold))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text):
+            number, feature, _ = present(pc.fill_null(batch.column(text), ""), index)
+            total = np.bincount(number, weights[feature], batch.num_rows) + model.bias
+            yield batch.filter(pa.array(total < most))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(key: str = "doc_id") -> Column:
     """A fixed quarter of the documents, by key, whose labels are kept for measuring."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
