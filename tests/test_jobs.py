@@ -48,13 +48,14 @@ def test_ingest_restart_ignores_an_uncommitted_load(spark, table_dir, scratch):
     assert store.lines().count() == 6
 
 
-def test_ingest_skips_committed_source_files(spark, table_dir, scratch):
+def test_ingest_completes_a_file_that_arrives_in_parts(spark, table_dir, scratch):
     events = _events(spark, table_dir)
     store = AbsenceStore(spark, tempfile.mkdtemp(prefix="ingest-", dir=scratch))
     store.load(events.where(F.col("sheet_row") <= 4))
-    first = store.lines().count()
-    store.load(events)  # the same source file: already committed, skipped whole
-    assert store.lines().count() == first
+    assert store.lines().count() < 6
+    store.load(events)  # the rest of the same source file
+    assert store.lines().count() == 6
+    assert store.load(events) is None
 
 
 def test_report_fails_before_writing_when_a_column_is_missing(spark, table_dir, scratch):
@@ -110,6 +111,10 @@ def test_spells_ingest_keeps_every_row_and_flags_bad_dates(spark, table_dir, scr
     store.load(spells)
     rows = store.rows().collect()
     assert len(rows) == 9
+    late = spells.limit(1).withColumn("badge", F.lit("B99"))  # a new person with a load time seen before
+    store.load(late, export="late")
+    store.load(late, export="late")
+    assert sorted(r.badge for r in store.rows().collect()).count("B99") == 1
     assert sorted(r.badge for r in rows if not r.date_ok) == ["B7"]
     assert [r.badge for r in store.quarantine().collect()] == ["B7"]
 

@@ -31,6 +31,7 @@ def test_monthly_and_daily_absence_streams_survive_a_restart(spark, scratch):
         ("n/a", "2", "B", "c", "S", "e", "8", "8", "feb.xlsx", 3, t2),  # no day, dropped
     ]
     third = [("2024-01-10", "1", "A", "c", "S", "e", "0.5", "0", "jan_fix.xlsx", 2, t3)]  # late correction
+    fourth = [("2024-02-02", "2", "B", "c", "S", "e", "4", "8", "feb.xlsx", 4, t2)]  # arrives months after its load
     monthly_root, daily_root = f"{root}/monthly", f"{root}/daily"
 
     def start_both():
@@ -49,14 +50,17 @@ def test_monthly_and_daily_absence_streams_survive_a_restart(spark, scratch):
         q.stop()
     queries = start_both()  # restart on the same checkpoints
     _land(spark, third, ABSENCE_EVENTS, landing)
+    for q in queries:
+        q.processAllAvailable()
+    _land(spark, fourth, ABSENCE_EVENTS, landing)
     for q in queries:
         q.processAllAvailable()
         q.stop()
 
     monthly = sorted(tuple(r) for r in absence_stream.read_monthly(spark, monthly_root).collect())
-    assert monthly == [("2024-01", 3.5, 16.0, 21.875), ("2024-02", 8.0, 8.0, 100.0)]
+    assert monthly == [("2024-01", 3.5, 16.0, 21.875), ("2024-02", 12.0, 16.0, 75.0)]
     daily = sorted((r.badge, str(r.work_date), r.absent_hours, r.base_hours) for r in absence_stream.read_daily(spark, daily_root).collect())
-    assert daily == [("1", "2024-01-10", 2.5, 8.0), ("1", "2024-01-11", 1.0, 8.0), ("2", "2024-02-01", 8.0, 8.0)]
+    assert daily == [("1", "2024-01-10", 2.5, 8.0), ("1", "2024-01-11", 1.0, 8.0), ("2", "2024-02-01", 8.0, 8.0), ("2", "2024-02-02", 4.0, 8.0)]
 
 
 def test_turnover_stream_counts_late_rows_in_every_month_they_affect(spark, scratch):

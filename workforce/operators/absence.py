@@ -21,7 +21,7 @@ report costs one de-duplication shuffle plus one small aggregation shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,17 +89,20 @@ def has_keys() -> Column:
     ).isNotNull()
 
 
-def kept_lines(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def kept_lines(
+    events: DataFrame, extra: Sequence[str] = (), chosen: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Lines that feed the reports: readable day and keys, each (source_file, sheet_row) once.
 
     The null-key test runs before the de-duplication (and reaches the Parquet
     scan); the readable-day test runs after it, on the parsed column, so each
-    line's text is parsed exactly once.
+    line's text is parsed exactly once. ``chosen`` filters the parsed lines before
+    they are shuffled; copies of a line are equal, so the result is the same.
     """
     keyed = parsed_lines(events, extra).where(
         F.col("badge").isNotNull() & F.col("name").isNotNull() & F.col("section").isNotNull()
     )
-    return keyed.dropDuplicates(list(ABSENCE_LINE_KEY)).where(F.col("work_date").isNotNull())
+    return chosen(keyed).dropDuplicates(list(ABSENCE_LINE_KEY)).where(F.col("work_date").isNotNull())
 
 
 def _hour_sums() -> list[Column]:

@@ -68,14 +68,18 @@ def absence_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_totals_for_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand totals restricted to the twelve months of 2023 (one row, zeros when nothing is kept)."""
-    return ops.totals(ops.filter_months(_lines(spark, data_dir), TOTALS_MONTHS))
+    chosen = ops.kept_lines(_events(spark, data_dir), chosen=lambda lines: ops.filter_months(lines, TOTALS_MONTHS))
+    return ops.totals(chosen)
 
 
 def absence_employee_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hours of employees whose badge ends in 7, within 2022."""
-    lines = ops.filter_months(_lines(spark, data_dir), EMPLOYEE_FILTER_MONTHS)
-    chosen = ops.filter_employees(lines, F.col("badge").endswith(EMPLOYEE_FILTER_BADGE_SUFFIX))
-    return ops.employee_monthly(chosen)
+
+    def choose(lines: DataFrame) -> DataFrame:
+        lines = ops.filter_months(lines, EMPLOYEE_FILTER_MONTHS)
+        return ops.filter_employees(lines, F.col("badge").endswith(EMPLOYEE_FILTER_BADGE_SUFFIX))
+
+    return ops.employee_monthly(ops.kept_lines(_events(spark, data_dir), chosen=choose))
 
 
 def absence_event_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from workforce.functions import parse_day, parse_instant, parse_number, text_present_but_invalid, year_month
 from workforce.operators.absence import check_required_columns
 from workforce.operators.turnover import typed_spells
+from workforce.schemas import ABSENCE_LINE_KEY
 from workforce.sources.tables import read_parquet_or_none, spread_narrow_input
 
 ABSENCE_TYPED_COLUMNS = [
@@ -154,12 +155,17 @@ class AbsenceStore:
         return None if df is None else df.select(*QUARANTINE_COLUMNS)
 
     def load(self, events: DataFrame) -> str | None:
-        """Load lines of source files not yet committed; returns the load id, or None if nothing was new."""
+        """Load lines not yet committed, by file and row; returns the load id, or None if nothing was new.
+
+        A file that arrives in parts is completed by later loads.
+        """
         check_required_columns(events)
+        stored = read_parquet_or_none(self.spark, self.lines_path)
         committed = self.commits()
         pending = events
-        if committed is not None:
-            pending = events.join(committed.select("source_file").distinct(), "source_file", "left_anti")
+        if stored is not None and committed is not None:
+            loaded = stored.join(committed.select("load_id").distinct(), "load_id", "left_semi")
+            pending = events.join(loaded.select(*ABSENCE_LINE_KEY).distinct(), list(ABSENCE_LINE_KEY), "left_anti")
         files = pending.select("source_file").distinct()
         if files.isEmpty():
             return None
@@ -179,7 +185,7 @@ class AbsenceStore:
 
 
 class SpellStore:
-    """Typed spell rows and their quarantine below ``root``; loads are keyed by export (``loaded_at``)."""
+    """Typed spell rows and their quarantine below ``root``; loads are keyed by the files or the export they come from."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -202,15 +208,22 @@ class SpellStore:
     def quarantine(self) -> DataFrame | None:
         return self._committed(self.quarantine_path)
 
-    def load(self, spells: DataFrame) -> str | None:
-        """Load rows of exports (``loaded_at`` values) not yet committed; repeats within an export are kept."""
+    def load(self, spells: DataFrame, export: str | None = None) -> str | None:
+        """Load the rows of input files not yet committed; every row of a file is kept, repeats included.
+
+        ``export`` names the delivery where rows don't come straight from files.
+        """
+        origin = F.lit(export) if export else F.input_file_name()
+        pending = spells.withColumn("_origin", origin)
         committed = read_parquet_or_none(self.spark, self.commits_path)
-        pending = spells
         if committed is not None:
-            pending = spells.join(committed.select("loaded_at").distinct(), "loaded_at", "left_anti")
-        exports = pending.select("loaded_at").distinct()
-        if exports.isEmpty():
+            pending = pending.join(committed.select(F.col("origin").alias("_origin")).distinct(), "_origin", "left_anti")
+        origins = [r[0] for r in pending.select("_origin").distinct().collect()]  # one per input file
+        if not origins:
             return None
+        if "" in origins:
+            raise ValueError("these rows don't come from files; name their export")
+        pending = pending.drop("_origin")
         load_id = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         typed_spells(pending).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
             "load_id"
@@ -218,9 +231,8 @@ class SpellStore:
         spell_quarantine(pending).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
             "load_id"
         ).parquet(self.quarantine_path)
-        exports.select("loaded_at", F.lit(load_id).alias("load_id")).coalesce(1).write.mode("append").parquet(
-            self.commits_path
-        )
+        commit = self.spark.createDataFrame([(o, load_id) for o in origins], "origin string, load_id string")
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         return load_id
 
 

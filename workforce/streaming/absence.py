@@ -2,10 +2,11 @@
 
 Lines arrive in load order; a line may belong to any earlier month (late
 corrections), and a line loaded twice arrives as exact copies with the same
-``loaded_at``. Copies are dropped by Spark's streaming de-duplication within a
-watermark on ``loaded_at``, so its state holds only recent line keys. The
-watermark delay must cover how far the feed can run out of load order; lines
-later than that would be dropped as late.
+``loaded_at``. Copies are dropped by Spark's streaming de-duplication, which
+remembers the key of every line: without a watermark, a line counts however late
+it arrives. That state grows with the feed, so run large feeds with the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``), which keeps it
+on disk.
 
 Sums are kept by Spark's streaming aggregation (its state is one row per month,
 or per employee-day) and each micro-batch's changed rows, carrying full
@@ -25,15 +26,10 @@ from workforce.operators.absence import has_keys, parsed_lines
 from workforce.schemas import ABSENCE_DAY_KEY, ABSENCE_EVENTS, ABSENCE_LINE_KEY
 from workforce.streaming.common import parquet_stream, start, upsert_sink
 
-DEFAULT_WATERMARK_DELAY = "1 day"
 
-
-def unique_line_stream(lines: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
-    """Kept lines (readable day and keys), each (source_file, sheet_row) once within the watermark."""
-    parsed = parsed_lines(lines, extra=["loaded_at"]).where(has_keys())
-    # Watermarks need a session-zone timestamp; the cast is only for event-time bookkeeping.
-    timed = parsed.withColumn("_event_time", F.col("loaded_at").cast("timestamp")).withWatermark("_event_time", delay)
-    return timed.dropDuplicatesWithinWatermark(list(ABSENCE_LINE_KEY))
+def unique_line_stream(lines: DataFrame) -> DataFrame:
+    """Kept lines (readable day and keys), each (source_file, sheet_row) once, however late it arrives."""
+    return parsed_lines(lines).where(has_keys()).dropDuplicates(list(ABSENCE_LINE_KEY))
 
 
 def _sums() -> list:
@@ -43,16 +39,16 @@ def _sums() -> list:
     ]
 
 
-def monthly_stream(lines: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
+def monthly_stream(lines: DataFrame) -> DataFrame:
     """Running monthly totals (update mode: changed months only)."""
-    u = unique_line_stream(lines, delay)
+    u = unique_line_stream(lines)
     m = u.groupBy(year_month("work_date").alias("year_month")).agg(*_sums())
     return m.withColumn("absence_pct", absence_rate("absent_hours", "base_hours"))
 
 
-def daily_stream(lines: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
+def daily_stream(lines: DataFrame) -> DataFrame:
     """Running daily rows per (badge, name, section, work_date) (update mode)."""
-    u = unique_line_stream(lines, delay)
+    u = unique_line_stream(lines)
     d = u.groupBy(*ABSENCE_DAY_KEY).agg(*_sums())
     return d.withColumn("absence_pct", absence_rate("absent_hours", "base_hours")).withColumn(
         "year_month", year_month("work_date")
