@@ -22,7 +22,7 @@ CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Texts with other white space around a space are cut by CUT, the rest by a plain split.
 IRREGULAR = r" [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] |^ | $"
 #: Words remembered between the batches of a Python worker, and the longest word worth remembering.
-REMEMBERED, LONGEST = 700_000, 64
+REMEMBERED, LONGEST = 300_000, 64
 JOINED = 50
 
 Encode = Callable[[list[str]], list[bytes]]
