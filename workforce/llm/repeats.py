@@ -196,7 +196,8 @@ def sort_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated windows of ``texts`` (``text_hash``, ``row_hash``, binary ``text``) as a list ``spans`` of byte ranges per row."""
     runs = materialize(texts.mapInArrow(find_stretches, RUN), "stretches")
-    often = runs.groupBy("core").count().where("count > 1").select("core")
+    # written tables on both sides of the joins let Spark divide a core that very many rows share
+    often = materialize(runs.groupBy("core").count().where("count > 1").select("core"), "cores")
     runs = materialize(runs.join(often, "core", "left_semi"), "repeated-cores")
     one = [F.first(n).alias(n) for n in (*ROW, "first", "last", "at")]
     kinds = materialize(runs.groupBy("core", "stretch").agg(F.count("*").alias("n"), *one), "different-stretches")
@@ -216,6 +217,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     covered = kinds.where("n > 1").select("core", "stretch", F.lit(0).alias("from"), (F.col("last") - F.col("first")).alias("to"))
     for part in (found.where("digest is null"), windows.join(linked, ["core", "digest"], "left_semi")):
         covered = covered.union(part.select("core", "stretch", "first", "last"))
+    covered = materialize(covered, "covered-windows")
     span = F.struct((F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + LENGTH).alias("end"))
     return runs.join(covered, ["core", "stretch"]).groupBy(*ROW).agg(F.collect_set(span).alias("spans"))
 
