@@ -8,7 +8,9 @@ import os
 import tempfile
 import zipfile
 
-from workforce.sources.workbooks import decode_workbook, read_absence_workbooks
+import pytest
+
+from workforce.sources.workbooks import SPELL_HEADERS, decode_workbook, read_absence_workbooks, read_spell_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -36,11 +38,11 @@ SHEET = f"""<?xml version="1.0" encoding="UTF-8"?>
 STRINGS = ["DATA", "CHAPA", "NOME", "CODIGO", "SECAO", "EVENTO", "HAUSENTES", "HBASE", "Bia Souza", "Montagem"]
 
 
-def made_up_workbook() -> bytes:
+def made_up_workbook(sheet: str = SHEET, settings: str = "") -> bytes:
     sst = "".join(f"<si><t>{s}</t></si>" for s in STRINGS)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="P" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{settings}<sheets><sheet name="P" sheetId="1" r:id="rId7"/></sheets></workbook>')
         z.writestr(
             "xl/_rels/workbook.xml.rels",
             f'<Relationships xmlns="{PKG}"><Relationship Id="rId7" Type="{REL}/worksheet" Target="worksheets/data.xml"/></Relationships>',
@@ -50,7 +52,7 @@ def made_up_workbook() -> bytes:
             "xl/styles.xml",
             f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>',
         )
-        z.writestr("xl/worksheets/data.xml", SHEET)
+        z.writestr("xl/worksheets/data.xml", sheet)
     return buf.getvalue()
 
 
@@ -80,3 +82,47 @@ def test_read_workbooks_keeps_file_and_row(spark, scratch):
         ("plant1/2024/absence_2024_01.xlsx", 4, "0000777"),
     ]
     assert lines[0].loaded_at == dt.datetime(2024, 2, 3, 4, 5, 6)
+
+
+def _sheet(*rows: list) -> str:
+    """A sheet of inline strings, and of numbers given as (stored value, style)."""
+
+    def cell(ref: str, value) -> str:
+        if isinstance(value, tuple):
+            return f'<c r="{ref}" s="{value[1]}"><v>{value[0]}</v></c>'
+        return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+    lines = (
+        f'<row r="{n}">' + "".join(cell(f"{chr(65 + i)}{n}", v) for i, v in enumerate(row)) + "</row>"
+        for n, row in enumerate(rows, 1)
+    )
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(lines)}</sheetData></worksheet>'
+
+
+def test_numbers_are_read_as_plain_decimals():
+    stored = ["5.0000000000000003E-2", "0.10000000000000001", "1E3", "-2.5", "12345678901234567890"]
+    book = made_up_workbook(_sheet(["a"], *[[(v, 0)] for v in stored]))
+    assert [r[1] for r in decode_workbook(book, {}, ["a"])] == ["0.05", "0.1", "1000", "-2.5", "12345678901234567890"]
+
+
+def test_both_date_systems_and_whole_seconds():
+    sheet = _sheet(["a"], [("43839.520833333299", 1)])
+    assert decode_workbook(made_up_workbook(sheet), {}, ["a"]) == [(2, "2020-01-09 12:30:00")]
+    later = made_up_workbook(sheet, '<workbookPr date1904="1"/>')
+    assert decode_workbook(later, {}, ["a"]) == [(2, "2024-01-10 12:30:00")]
+
+
+def test_missing_columns_are_named_with_their_file():
+    book = made_up_workbook(_sheet(["DATA", "CHAPA", "NOME", "CODIGO", "SECAO", "EVENTO"]))
+    with pytest.raises(ValueError, match="plant.xlsx lacks the columns HAUSENTES, HBASE"):
+        decode_workbook(book, HEADERS, COLUMNS, "plant.xlsx")
+
+
+def test_read_spell_workbooks(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="workbooks-", dir=scratch)
+    # one person made up for the test, hired on a date cell and still employed
+    row = ["0001", "Bia Souza", "Montagem", "A", "", ("45301", 1)]
+    with open(os.path.join(folder, "staff.xlsx"), "wb") as f:
+        f.write(made_up_workbook(_sheet(list(SPELL_HEADERS), row)))
+    found = read_spell_workbooks(spark, folder).drop("loaded_at").collect()
+    assert [tuple(r) for r in found] == [("0001", "Bia Souza", "Montagem", "A", "", "2024-01-10 00:00:00", None)]

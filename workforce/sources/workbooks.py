@@ -5,11 +5,14 @@ Spark has no Excel source, so a folder of workbooks is read with the
 executors: a workbook is a zip of XML parts and cannot be split, so the unit
 of parallelism is the file. Only the first sheet is read; its first row is the
 header. Every cell is returned as text, the way a user would read it: shared
-and inline strings as written, numbers as stored, booleans as TRUE/FALSE,
+and inline strings as written, numbers as plain decimals, booleans as TRUE/FALSE,
 error cells as their code (``#VALUE!``), and numbers in a date format as
 ``YYYY-MM-DD HH:MM:SS``. Typing and validation happen afterwards with the
 same strict rules as for any other input.
 
+A workbook that lacks one of the expected columns fails the job, which names
+the file and every missing header.
+
 Each line keeps its file (relative to the folder read) and its sheet row
 number, and is stamped with the file's modification time as ``loaded_at``.
 """
@@ -22,6 +25,7 @@ import re
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +39,9 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Built-in number formats that show dates or times (ECMA-376 part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
-# Day zero of the 1900 date system, as spreadsheet programs count it.
-EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+# Day zero of the two date systems, as spreadsheet programs count it.
+EPOCH_1900 = dt.datetime(1899, 12, 30)
+EPOCH_1904 = dt.datetime(1904, 1, 1)
 
 # Workbook headers of the attendance export and their engine column names.
 ABSENCE_HEADERS = {
@@ -106,12 +111,25 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _serial_text(value: str) -> str:
-    moment = EXCEL_EPOCH + dt.timedelta(days=float(value))
-    return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+def _epoch(z: zipfile.ZipFile) -> dt.datetime:
+    settings = ET.fromstring(z.read("xl/workbook.xml")).find(f"{MAIN_NS}workbookPr")
+    uses_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    return EPOCH_1904 if uses_1904 else EPOCH_1900
+
+
+def _serial_text(value: str, epoch: dt.datetime) -> str:
+    moment = epoch + dt.timedelta(seconds=round(float(value) * 86400))
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def _cell(c, strings: list[str], date_styles: set[int]) -> str | None:
+def _number_text(value: str) -> str:
+    """A stored number without exponent or the noise of its 17th digit (``5.0000000000000003E-2`` is 0.05)."""
+    if re.fullmatch(r"-?\d+", value):
+        return value
+    return format(Decimal(repr(float(value))), "f").removesuffix(".0")
+
+
+def _cell(c, strings: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find(f"{MAIN_NS}is")
@@ -123,9 +141,10 @@ def _cell(c, strings: list[str], date_styles: set[int]) -> str | None:
         return strings[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
-    if kind == "n" and int(c.get("s", "0")) in date_styles:
+    if kind == "n":
         try:
-            return _serial_text(v.text)
+            is_date = int(c.get("s", "0")) in date_styles
+            return _serial_text(v.text, epoch) if is_date else _number_text(v.text)
         except (ValueError, OverflowError):
             return v.text
     return v.text
@@ -135,32 +154,36 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
     """(row number, {column index: text}) for every row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
-        dates = _date_styles(z)
+        dates, epoch = _date_styles(z), _epoch(z)
         with z.open(_first_sheet(z)) as sheet:
             for _, row in ET.iterparse(sheet):
                 if row.tag != f"{MAIN_NS}row":
                     continue
                 cells = {}
                 for c in row.findall(f"{MAIN_NS}c"):
-                    cells[_column_index(c.get("r"))] = _cell(c, strings, dates)
+                    cells[_column_index(c.get("r"))] = _cell(c, strings, dates, epoch)
                 yield int(row.get("r")), cells
                 row.clear()
 
 
-def decode_workbook(content: bytes, headers: Mapping[str, str], columns: Sequence[str]) -> list[tuple]:
-    """Lines below the header as (sheet_row, *columns); unknown headers are ignored, missing ones null."""
+def decode_workbook(
+    content: bytes, headers: Mapping[str, str], columns: Sequence[str], source: str = "workbook"
+) -> list[tuple]:
+    """Lines below the header as (sheet_row, *columns); unknown headers are ignored, missing ones refused."""
     rows = iter(sheet_rows(content))
-    first = next(rows, None)
-    if first is None:
-        return []
+    _, titles = next(rows, (0, {}))
     position = {}
-    for idx, title in first[1].items():
+    for idx, title in titles.items():
         name = headers.get((title or "").strip(), (title or "").strip())
         if name in columns and name not in position:
             position[name] = idx
+    written = {name: title for title, name in headers.items()}
+    missing = [written.get(c, c) for c in columns if c not in position]
+    if missing:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
     out = []
     for number, cells in rows:
-        out.append((number, *[cells.get(position[c]) if c in position else None for c in columns]))
+        out.append((number, *[cells.get(position[c]) for c in columns]))
     return out
 
 
@@ -181,7 +204,7 @@ def read_workbooks(
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-                lines = decode_workbook(bytes(content), headers, cols)
+                lines = decode_workbook(bytes(content), headers, cols, path)
                 frame = pd.DataFrame(lines, columns=["sheet_row", *cols])
                 frame.insert(0, "path", path)
                 frame["modified"] = modified
