@@ -111,6 +111,29 @@ def skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.profile(ops.matrix_long(recs, roles)).select("name", "position", "employee_id", "role", "level")
 
 
+def skill_matrix_for_roles(spark: SparkSession, data_dir: str, roles: list[str] | None = None) -> DataFrame:
+    """Current levels of every rated employee in the chosen roles (exact names; ``None`` for all), 0 where unrated.
+
+    Employees rated only in other roles appear too. A name that is not in the
+    catalog gives no rows.
+    """
+    recs, catalog = _records(spark, data_dir)
+    levels = ops.current_levels(recs).select("employee_id", "name", "role_id", "level")
+    return ops.grid(levels, ops.filter_roles(catalog, roles)).select("role", "employee_id", "name", "level")
+
+
+def skill_profile_for_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """All roles of the employees with exactly this name, numbered strongest first.
+
+    Without a name, the first rated one in code point order is shown.
+    """
+    recs, roles = _records(spark, data_dir)
+    if name is None:
+        name = recs.agg(F.min("name")).first()[0]
+    chosen = recs.limit(0) if name is None else ops.filter_name(recs, name)
+    return ops.profile(ops.matrix_long(chosen, roles)).select("position", "employee_id", "name", "role", "level")
+
+
 def role_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid rows per role, numbered by employee name."""
     recs, roles = _records(spark, data_dir)
