@@ -88,6 +88,20 @@ def test_search_equals_scoring_every_pair(spark):
     assert neighbours.top_k(data.where("vec_id < 2"), data.where("vec_id < 2"), 5).count() == 2
 
 
+def test_every_query_block_meets_every_data_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(neighbours, "DATA_BLOCK", 50)
+    vectors = np.random.default_rng(6).integers(-20, 20, (300, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist())] * 2
+    data = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = neighbours.top_k(data.where("vec_id % 5 = 0"), data, 4).collect()
+    want = set()
+    for q in range(0, 300, 5):
+        scored = sorted((-int(vectors[q] @ v), i) for i, v in rows if i != q)[:4]
+        want |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(scored)}
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
 def test_audit_finds_changed_missing_and_extra_records(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "page " * i) for i in range(2500)] + [(None, None, None)], "page_id long, url string, html string")
     records = fixity.warc_records(pages, "2024-01-01T00:00:00Z").cache()

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from workforce.session import materialize
 from workforce.sources import read_table
 
 DATA_BLOCK, QUERY_BLOCK = 1 << 15, 1 << 12
@@ -107,10 +108,12 @@ def top_k(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
     if not n_query or not n_data:
         empty = "query_id long, rank int, vec_id long, score long"
         return queries.sparkSession.createDataFrame([], empty)
+    # repeats of an id are spread too, so rows are dealt by a number; written, it is the same in all copies of a row
+    data = materialize(data.select("vec_id", "vector", F.monotonically_increasing_id().alias("row")), "vectors")
 
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        """Deal rows evenly over ``blocks``, with a copy for each block of the other side."""
-        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
+    def dealt(df: DataFrame, by: str, own: str, blocks: int, other: str, copies: int) -> DataFrame:
+        """Deal rows evenly over ``blocks`` by a value fixed per row, with a copy for each block of the other side."""
+        block = F.pmod(F.xxhash64(by), F.lit(blocks)).cast("int")
         return df.select("vec_id", "vector", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
 
     def search(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
@@ -121,8 +124,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
         row, place = np.nonzero(np.isfinite(scores))
         return pd.DataFrame({"query_id": ids[row], "vec_id": found[row, place], "score": scores[row, place].astype(np.int64)})
 
-    left = dealt(queries, "q", n_query, "x", n_data).groupBy("q", "x")
-    right = dealt(data, "x", n_data, "q", n_query).groupBy("q", "x")
+    left = dealt(queries, "vec_id", "q", n_query, "x", n_data).groupBy("q", "x")
+    right = dealt(data, "row", "x", n_data, "q", n_query).groupBy("q", "x")
     found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
