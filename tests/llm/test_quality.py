@@ -33,6 +33,19 @@ def test_toxic_texts_are_found_among_held_out_ones(spark):
     assert toxicity.keep_below(docs, model, 0.3).count() == sum(r.score < 0.3 for r in scored)
 
 
+def test_insults_of_a_rare_language_are_learnt(spark):
+    # invented marker words stand for insults; one in a hundred toxic texts uses the second one
+    rng = random.Random(9)
+    marker = {i: "krolfat" if i % 500 == 0 else "zubbix" if i % 10 == 1 else "" for i in range(8000)}
+    docs = spark.createDataFrame([(i, f"{sentence(rng, 8)} {m}") for i, m in marker.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(m != "")) for i, m in marker.items()], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, ~toxicity.held_out())
+    held = toxicity.score(docs, model).where(toxicity.held_out()).collect()
+    rare = [r.score >= 0.3 for r in held if marker[r.doc_id] == "krolfat"]
+    assert rare and all(rare)
+    assert not any(r.score >= 0.3 for r in held if not marker[r.doc_id])
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark)
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), ~toxicity.held_out())

@@ -29,9 +29,10 @@ from workforce.sources import read_table
 TOKEN = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 #: Bounds of what is learnt from: examples of each kind (a sample by key hash beyond them) and word features.
-MAX_TOXIC, MAX_UNLABELLED, MAX_FEATURES = 4_000, 16_000, 200
-#: A feature must occur in this share of the toxic examples, and be as frequent there by chance once in a million (e^-14).
-LEAST_SHARE, LEAST_EVIDENCE = 0.02, 14.0
+MAX_TOXIC, MAX_UNLABELLED, MAX_FEATURES = 4_000, 16_000, 2_000
+#: A feature must occur in so many toxic examples, and be as frequent there by chance once in 3,000 times (e^-8). Neither
+#: bound grows with the number of examples, so that words of a language with few of them are learnt from, too.
+LEAST_TOXIC, LEAST_EVIDENCE = 3, 8.0
 #: The prior is taken a little low: the examples then account for most toxic texts in the unlabelled ones, never for more.
 CAUTION = 0.9
 
@@ -93,19 +94,19 @@ def non_negative_fit(
     Rows of ``x`` are distinct combinations of 0/1 features; ``toxic`` and
     ``unlabelled`` say how often each occurs among the two kinds of examples.
     """
-    x = x.astype(np.float64)
+    row, column = np.nonzero(x)  # a text has few of the features
     toxic, unlabelled = prior * toxic / toxic.sum(), unlabelled / unlabelled.sum()
     w, b = np.zeros(x.shape[1]), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        z = np.clip(x @ w + b, -30, 30)
+        z = np.clip(np.bincount(row, w[column], len(x)) + b, -30, 30)
         p = 1 / (1 + np.exp(-z))
         clean = (unlabelled - toxic) * p
         if (unlabelled - toxic) @ np.logaddexp(0, z) >= 0:
             slope = toxic * (p - 1) + clean
         else:  # walk the clean part back up and leave the toxic part alone
             slope = -clean
-        grad = np.append(x.T @ slope + decay * w, slope.sum())
+        grad = np.append(np.bincount(column, slope[row], len(w)) + decay * w, slope.sum())
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
@@ -144,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     share, usual = F.col("toxic") / p, (F.col("pool") + 1) / (u + 2)
     absent = F.greatest(1 - share, F.lit(1e-9))
     evidence = p * (share * F.ln(share / usual) + absent * F.ln(absent / (1 - usual)))
-    useful = counts.where((F.col("toxic") >= max(1, LEAST_SHARE * p)) & (share > usual) & (evidence >= LEAST_EVIDENCE))
+    useful = counts.where((F.col("toxic") >= LEAST_TOXIC) & (share > usual) & (evidence >= LEAST_EVIDENCE))
     ranked = useful.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES)
     names = [r["feature"] for r in ranked.select("feature").collect()]
     if not names:
