@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -133,4 +134,24 @@ def test_archives_round_trip_as_files(spark, scratch):
     records = fixity.warc_records(pages, "2024-01-01T00:00:00Z")
     fixity.write_warc(records, f"{scratch}/warc")
     found = fixity.read_warc(spark, f"{scratch}/warc")
-    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in records.select("archive", "offset", "record").collect()}
+    assert {(r[0], r[1], bytes(r[2]).decode()) for r in found.collect()} == {tuple(r) for r in records.select("archive", "offset", "record").collect()}
+
+
+def test_damage_in_files_is_located(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", "page é " * (i % 50 + 1)) for i in range(1200)], "page_id long, url string, html string")
+    records = fixity.warc_records(pages, "2024-01-01T00:00:00Z").cache()
+    original, replica = f"{scratch}/audit/original", f"{scratch}/audit/replica"
+    fixity.write_warc(records, original)
+    at = {r.record_id: r.offset for r in records.collect()}
+    files = {k: bytearray(next(Path(original, f"archive={k}").glob("part-*")).read_bytes()) for k in (0, 1)}
+    # deliberately damaged bytes: a broken header, a wrong length, a byte that is not UTF-8, and a lost end
+    files[0][at[3]] = ord("?")
+    files[0][files[0].index(b"Content-Length: ", at[500]) + 16] = ord("0")
+    files[0][at[701] - 5] = 0xFF
+    del files[0][at[998] + 10 :]
+    for k, content in files.items():
+        Path(replica, f"archive={k}").mkdir(parents=True)
+        Path(replica, f"archive={k}", "part-0").write_bytes(content)
+    found = {tuple(r) for r in fixity.audit_files(spark, original, replica, records).collect()}
+    assert found == {(0, at[i], "changed") for i in (3, 500, 700, 998)} | {(0, at[999], "missing")}
+    assert fixity.audit_files(spark, original, original, records).count() == 0

@@ -4,6 +4,9 @@ Every record is hashed. Records whose offset lies in one range of an archive
 share a leaf, and ``FANOUT`` neighbouring nodes share a parent, up to one root
 per archive. Two replicas are compared from their roots down: only the children
 of nodes that differ are looked at, which ends at the damaged records.
+
+Files are compared by the bytes at the known offsets of their records, never by
+what a possibly damaged header says.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,29 +56,59 @@ def warc_records(pages: DataFrame, date: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as ``.warc`` text files below ``path``, one folder per archive, in offset order."""
-    ordered = records.repartition("archive").sortWithinPartitions("archive", "offset").select("archive", "record")
+    """Write records (text or binary) as WARC files below ``path``, one folder per archive, in offset order."""
+    ordered = records.repartition("archive").sortWithinPartitions("archive", "offset").select("archive", F.col("record").cast("string"))
     ordered.write.partitionBy("archive").option("lineSep", CRLF * 2).text(path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the files that ``write_warc`` wrote: ``archive``, ``offset``, ``record``. One task reads a whole file."""
+    """Records of intact files that ``write_warc`` wrote: ``archive``, ``offset``, ``record`` (binary). One task reads a whole file."""
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for archive, content in zip(frame["archive"], frame["content"], strict=True):
-                content, at, found = bytes(content), 0, []
+                at, found = 0, []
                 while at < len(content):
                     head = HEADER.match(content, at)
                     if not head:
                         raise ValueError(f"archive {archive}: no record at byte {at}")
                     size = int(re.search(rb"(?i)^Content-Length:\s*(\d+)", head[1], re.M)[1])
-                    found.append((archive, at, content[at : head.end() + size].decode()))
+                    found.append((archive, at, content[at : head.end() + size]))
                     at = head.end() + size + 4
                 yield pd.DataFrame(found, columns=["archive", "offset", "record"])
 
     files = spark.read.format("binaryFile").load(path).select("archive", "content")
-    return files.mapInPandas(parse, "archive long, offset long, record string")
+    return files.mapInPandas(parse, "archive long, offset long, record binary")
+
+
+def read_ranges(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
+    """The bytes of every record in possibly damaged files: ``archive``, ``offset``, ``record`` (binary).
+
+    ``index`` has the ``archive`` and ``offset`` of the records as written. A
+    range ends where the next begins, the last one at the end of the file.
+    Records that begin after the end of a shortened file are left out; an
+    archive that isn't in ``index`` is one record.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content, offsets in zip(*batch.columns, strict=True):
+                data = content.as_buffer()
+                starts = [x for x in offsets.as_py() or [0] if x < data.size]
+                ends = np.array([*starts, data.size], np.int64)
+                record = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+                columns = [pa.array([archive.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int64()), record]
+                yield pa.RecordBatch.from_arrays(columns, ["archive", "offset", "record"])
+
+    files = spark.read.format("binaryFile").load(path).select(F.col("archive").cast("long").alias("archive"), "content")
+    offsets = index.groupBy("archive").agg(F.sort_array(F.collect_set("offset")).alias("offsets"))
+    joined = files.join(offsets.hint("shuffle_hash"), "archive", "left").select("archive", "content", "offsets")
+    return joined.mapInArrow(cut, "archive long, offset long, record binary")
+
+
+def audit_files(spark: SparkSession, original: str, replica: str, index: DataFrame) -> DataFrame:
+    """``audit`` of two folders of archives, whose records were written at the offsets in ``index``."""
+    return audit(read_ranges(spark, original, index), read_ranges(spark, replica, index))
 
 
 def merkle_levels(records: DataFrame, label: str) -> list[DataFrame]:
@@ -82,7 +117,7 @@ def merkle_levels(records: DataFrame, label: str) -> list[DataFrame]:
     At level 0 ``node`` is the record's offset. Null records hash like empty
     ones. Levels are added until every archive has one node.
     """
-    record = F.sha2(F.coalesce("record", F.lit("")).cast("binary"), 256)
+    record = F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit("").cast("binary")), 256)
     levels = [materialize(records.select("archive", F.col("offset").alias("node"), record.alias("hash")), f"{label}-records")]
     width = LEAF_BYTES
     while len(levels) == 1 or not levels[-1].where("node > 0").isEmpty():
