@@ -76,7 +76,7 @@ def test_the_fullest_combination_is_found():
         assert all(n <= Counter(lengths)[k] for k, n in chosen.items())
 
 
-def test_packed_pieces_hold_every_token_once(spark):
+def test_packed_pieces_hold_every_token_once(spark, scratch):
     docs, capacity = documents(spark), 128
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = docs.collect()
@@ -85,9 +85,12 @@ def test_packed_pieces_hold_every_token_once(spark):
         ids = [*ids, 2]
         first = (len(ids) - 1) % capacity + 1
         cuts = [0, *range(first, len(ids) + 1, capacity)]
-        want.update((r.doc_id, i, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)))
+        want.update((r.doc_id, i, a, b - a, np.array(ids[a:b], "<u4").tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)))
     found = packing.pack_texts(docs, os.path.dirname(path), capacity).collect()
-    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found) == want
+    assert Counter((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in found) == want
+    docs.write.parquet(f"{scratch}/packing/documents.parquet")
+    sums = packing.packed_documents(spark, f"{scratch}/packing", os.path.dirname(path), capacity).collect()
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in sums) == Counter((*x[:4], zlib.crc32(x[4])) for x in want.elements())
     ends: dict[int, int] = {}
     for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)

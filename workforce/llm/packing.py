@@ -23,6 +23,8 @@ from workforce.llm.tokens import encode_texts, small_batches
 from workforce.session import materialize
 from workforce.sources import read_table
 
+VOCABULARY = "byte_bpe_50k.json"
+
 
 class Use(NamedTuple):
     """How the next ``times * each`` pieces of a length are spread over ``times`` sequences from ``sequence`` on."""
@@ -116,7 +118,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` so that few sequences of ``capacity`` hold all lengths.
 
     ``pieces`` needs a column ``length`` from 1 to ``capacity``; its other
-    columns are kept, so leave out wide ones. Offsets in a sequence have no
+    columns are kept; wide ones are written once and may be shuffled. Offsets in a sequence have no
     gaps. Rows of one length are interchangeable, so ties need no order. An
     empty table gives an empty table; other lengths fail the job.
 
@@ -125,19 +127,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     names = pieces.columns
 
-    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        for frame in frames:
-            lengths = frame["length"].to_numpy()
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
             if len(lengths) and not 1 <= lengths.min() <= lengths.max() <= capacity:
                 raise ValueError(f"lengths must lie between 1 and {capacity}")
-            frame["_rank"] = frame.groupby("length").cumcount().to_numpy() + seen[lengths]
-            frame["_task"] = TaskContext.get().partitionId()
+            rank = pd.Series(lengths).groupby(lengths).cumcount().to_numpy() + seen[lengths]
+            task = np.full(len(lengths), TaskContext.get().partitionId(), np.int32)
             seen += np.bincount(lengths, minlength=capacity + 1)
-            yield frame
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rank), pa.array(task)], [*names, "_rank", "_task"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered = materialize(pieces.mapInPandas(number, f"{schema}, _rank long, _task int"), "pieces")
+    numbered = materialize(pieces.mapInArrow(number, f"{schema}, _rank long, _task int"), "pieces")
     per_task = numbered.groupBy("length", "_task").agg(F.count("*").alias("_n"))
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -164,10 +166,11 @@ def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2
 ) -> DataFrame:
     """All documents as pieces of training sequences of ``capacity`` tokens, with each piece's checksum and place."""
-    return pack_texts(read_table(spark, data_dir, "documents"), tokenizer_dir, capacity, end_id)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_documents(docs, vocabulary_path(VOCABULARY, tokenizer_dir), end_id, capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Encode, cut and pack ``docs``; the ids themselves are only kept as a checksum."""
-    pieces = cut_documents(docs, vocabulary_path("byte_bpe_50k.json", tokenizer_dir), end_id, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """Encode, cut and pack ``docs``: every piece with its ids (little-endian, 32 bits) and its place."""
+    return pack(cut_documents(docs, vocabulary_path(VOCABULARY, tokenizer_dir), end_id, capacity), capacity)
