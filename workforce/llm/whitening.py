@@ -33,7 +33,10 @@ def scaled_entries(vector: str, scale: int, shift: int) -> Column:
     That is one that is null or empty, or holds an entry that is null, not
     finite or too large to stay exact.
     """
-    entry = lambda e: e.cast("double") * F.lit(float(scale))
+
+    def entry(e: Column) -> Column:
+        return e.cast("double") * F.lit(float(scale))
+
     usable = F.forall(vector, lambda e: F.coalesce(F.abs(entry(e)) < F.lit(EXACT_BELOW), F.lit(False)))
     cells = F.transform(vector, lambda e: F.floor(F.when(F.abs(entry(e)) < F.lit(EXACT_BELOW), entry(e))) + F.lit(shift))
     return F.when(usable & (F.size(vector) > 0), cells)
