@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.common import vocabulary_path
@@ -32,8 +32,8 @@ from workforce.llm.tokens import small_batches
 from workforce.session import materialize
 from workforce.sources import read_table
 
-#: Text of a batch that is scored together, words of a lattice pass, and words of a task.
-BATCH_BYTES, PASS_WORDS, TASK_WORDS = 16 << 20, 20_000, 150_000
+#: Text of a batch that is scored together, words of a lattice pass, and a task's words with their places.
+BATCH_BYTES, PASS_WORDS, TASK_WORDS = 16 << 20, 20_000, 500_000
 #: How often piece weights are fitted anew, and what every piece counts beforehand.
 REFITS, PRIOR = 2, 0.1
 #: The most groups of texts with weights of their own.
@@ -278,10 +278,14 @@ def score_texts(
     groups = range(len(learnt))
     lists = word_lists(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), number.alias("group")), len(learnt))
     lists = materialize(lists, "word-lists")
+    # Each word's rows stand together with its totals, so its weight is found once and needs no join.
     asked = lists.where("word is not null")
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, asked.count() // TASK_WORDS)
-    seen = [F.sum(f"seen{g}").alias(f"seen{g}") for g in groups]
-    words = materialize(asked.repartition(tasks, "word").groupBy("word").agg(*seen), "words")
+    alike = Window.partitionBy("word")
+    seen = [F.sum(f"seen{g}").over(alike).alias(f"seen{g}") for g in groups]
+    first = (F.col("batch") == F.min("batch").over(alike)).alias("first")
+    places = materialize(asked.repartition(tasks, "word").select("batch", "code", "word", *seen, first), "word-places")
+    words = places.where("first")
     everywhere = sum(F.col(f"seen{g}") for g in groups)
     facts = words.agg(
         F.count_if(everywhere > 0).alias("distinct"),
@@ -290,8 +294,8 @@ def score_texts(
         *[F.count_if(F.col(f"seen{g}") == 1).alias(f"once{g}") for g in groups],
     ).first()
     pieces = read_vocabulary(vocabulary)
-    first = ranked_weights(pieces.scores)
-    weights = [fitted(pieces.opens, first / first.sum() * 1e6, 4e5)] * len(learnt)
+    ranked = ranked_weights(pieces.scores)
+    weights = [fitted(pieces.opens, ranked / ranked.sum() * 1e6, 4e5)] * len(learnt)
     for _ in range(REFITS if facts["distinct"] else 0):
         weights = refit(words, pieces, weights, [facts[f"distinct{g}"] for g in groups])
 
@@ -300,20 +304,19 @@ def score_texts(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, PASS_WORDS):
-                part = batch.slice(i, PASS_WORDS)
-                lattice = Lattice(part.column("word").to_pylist(), pieces)
-                counts = [part.column(f"seen{g}").to_numpy() for g in groups]
-                columns = {"word": part.column("word"), "seen": sum(counts)}
-                for g in groups:
-                    with np.errstate(divide="ignore"):
-                        known = np.log(counts[g] / max(total[g], 1) * (1 - unseen[g]))
-                    columns[f"weight{g}"] = np.logaddexp(known, lattice.likelihood(weights[g]) + np.log(unseen[g]))
-                yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "word string, seen long" + "".join(f", weight{g} double" for g in groups)
-    weighed = materialize(words.mapInArrow(weigh, schema), "weighed-words")
-    answers = asked.select(F.col("batch").alias("of"), "code", "word").join(weighed, "word").drop("word")
+            word = batch.column("word").dictionary_encode()
+            lattice, code = Lattice(word.dictionary.to_pylist(), pieces), word.indices.to_numpy()
+            counts = [batch.column(f"seen{g}").to_numpy() for g in groups]
+            columns = {"of": batch.column("batch"), "code": batch.column("code"), "seen": sum(counts)}
+            for g in groups:
+                with np.errstate(divide="ignore"):
+                    known = np.log(counts[g] / max(total[g], 1) * (1 - unseen[g]))
+                cut = lattice.likelihood(weights[g])[code] + np.log(unseen[g])
+                columns[f"weight{g}"] = np.logaddexp(known, cut).astype(np.float32)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "of long, code int, seen long" + "".join(f", weight{g} float" for g in groups)
+    answers = places.drop("first").mapInArrow(weigh, schema)
 
     texts = sum(learnt)
     train_tokens = sum(total) + texts
@@ -342,7 +345,7 @@ def score_texts(
 
         score = np.full(len(counts), -np.inf)
         for g in groups:
-            weight = answers.column(f"weight{g}").to_numpy()[order]
+            weight = answers.column(f"weight{g}").to_numpy()[order].astype(float)
             gain = np.logaddexp(0.0, before - np.log(OWN_WORDS) - weight[codes[again]])
             words = per_text(weight) + np.bincount(row[again], gain, len(counts)) - length
             score = np.logaddexp(score, words + counts * np.log(1 - ending[g]) + np.log(ending[g]) + share[g])
