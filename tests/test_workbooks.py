@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import re
 import tempfile
 import zipfile
 
@@ -112,6 +113,13 @@ def test_both_date_systems_and_whole_seconds():
     assert decode_workbook(later, {}, ["a"]) == [(2, "2024-01-10 12:30:00")]
 
 
+def test_rows_and_cells_without_references_follow_each_other():
+    sheet = re.sub(r' r="[A-Z]?\d+"', "", _sheet(["a", "b"], ["1", "2"], ["3"]))
+    gap = sheet.replace("<row><c t=\"inlineStr\"><is><t>3", '<row r="7"><c r="B7" t="inlineStr"><is><t>3')
+    assert decode_workbook(made_up_workbook(sheet), {}, ["a", "b"]) == [(2, "1", "2"), (3, "3", None)]
+    assert decode_workbook(made_up_workbook(gap), {}, ["a", "b"]) == [(2, "1", "2"), (7, None, "3")]
+
+
 def test_missing_columns_are_named_with_their_file():
     book = made_up_workbook(_sheet(["DATA", "CHAPA", "NOME", "CODIGO", "SECAO", "EVENTO"]))
     with pytest.raises(ValueError, match="plant.xlsx lacks the columns HAUSENTES, HBASE"):

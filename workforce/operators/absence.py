@@ -127,6 +127,27 @@ def monthly(lines: DataFrame) -> DataFrame:
     return _with_rate(lines.groupBy(year_month("work_date").alias("year_month")).agg(*_hour_sums()))
 
 
+def revised_monthly(lines: DataFrame) -> DataFrame:
+    """Monthly hours and rate of the ``current`` lines, with the rate of the lines as first ``delivered``.
+
+    Months without a current line are left out; ``previous_absence_pct`` is null where nothing was delivered.
+    """
+
+    def hours(which: str, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(which), F.col(column))), F.lit(0.0))
+
+    sums = lines.groupBy("year_month").agg(
+        hours("current", "absent_hours").alias("absent_hours"),
+        hours("current", "base_hours").alias("base_hours"),
+        hours("delivered", "absent_hours").alias("_absent"),
+        hours("delivered", "base_hours").alias("_base"),
+        F.bool_or("current").alias("_current"),
+        F.bool_or("delivered").alias("_delivered"),
+    )
+    previous = F.when(F.col("_delivered"), absence_rate("_absent", "_base")).alias("previous_absence_pct")
+    return _with_rate(sums.where("_current")).select("year_month", "absent_hours", "base_hours", "absence_pct", previous)
+
+
 def employee_monthly(lines: DataFrame) -> DataFrame:
     """One row per (year_month, ``name - badge`` label), pooled across sections."""
     return _with_rate(

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from workforce.operators import absence as ops
 from workforce.operators.forecast import section_rate_forecast
-from workforce.session import new_run_dir
+from workforce.session import materialize, new_run_dir
 from workforce.schemas import ABSENCE_LINE_KEY
 from workforce.sources import read_table, replace_partitions, spread_narrow_input
 from workforce.sources.ingest import AbsenceStore, checked_lines, quarantined_absence
+from workforce.sources.versions import VersionedTables
+from workforce.sources.workbooks import absence_workbook_lines
 
 ABSENCE = "absence_events"
 REPORT_COLUMNS = ["source_file", "sheet_row", "work_date", "badge", "name", "section", "absent_hours", "base_hours"]
@@ -211,6 +213,54 @@ def absence_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return read_monthly_store(spark, path)
 
 
+def refresh_revised_monthly(store: AbsenceStore, report: VersionedTables) -> DataFrame:
+    """Bring the stored monthly report up to date with the store's loads and replacements since it was written.
+
+    Only months that have, or had, lines of changed files are computed anew.
+    The report and the place in the order of loads that it covers are committed
+    together, so a job stopped before that computes them again.
+    """
+    covered, last = report.read("covered"), store.last_sequence()
+    since = covered.first()["sequence"] if covered is not None else 0
+    if last > since or covered is None:
+        changed = store.commits().where(F.col("sequence") > since).select("source_file").distinct()
+        lines = store.all_lines()
+        months = lines.join(changed, "source_file", "left_semi").select("year_month").distinct()
+        # One row per calendar month at most.
+        renewed = ops.revised_monthly(lines.join(F.broadcast(months), "year_month", "left_semi"))
+        old = report.read("monthly")
+        if old is not None:
+            renewed = old.join(F.broadcast(months), "year_month", "left_anti").unionByName(renewed)
+        mark = store.spark.createDataFrame([(last,)], "sequence long")
+        report.commit(rewrite={"monthly": renewed.coalesce(1), "covered": mark})
+    return report.read("monthly")
+
+
+def run_workbook_reissue(spark: SparkSession, events: DataFrame, workbooks: DataFrame, root: str) -> DataFrame:
+    """Load ``events``, let each workbook replace the lines its file delivered, and return the refreshed monthly report.
+
+    All workbooks are decoded first, so one without a required column fails the
+    job before the store changes. Every step skips what an earlier run has
+    committed: a restart goes on where the job stopped, and the same workbooks change nothing.
+    """
+    lines = materialize(absence_workbook_lines(workbooks), "workbook-lines")
+    store, report = AbsenceStore(spark, f"{root}/lines"), VersionedTables(spark, f"{root}/report")
+    store.load(events)
+    store.replace_files(workbooks.select("source_file", F.sha2("content", 256).alias("issue")), lines)
+    return refresh_revised_monthly(store, report)
+
+
+def absence_workbook_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly absence after reissued workbooks replaced their files' lines, with each month's rate before."""
+    events, workbooks = read_table(spark, data_dir, ABSENCE), read_table(spark, data_dir, "absence_workbooks")
+    return run_workbook_reissue(spark, events, workbooks, new_run_dir(spark, "absence_workbook_reissue"))
+
+
+def read_absence_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the reissued attendance workbooks, every cell as text."""
+    return absence_workbook_lines(read_table(spark, data_dir, "absence_workbooks"))
+
+
 # Forecast: fit over this many trailing months, and forecast this many months ahead.
 FORECAST_WINDOW_MONTHS = 12
 FORECAST_HORIZON_MONTHS = 3

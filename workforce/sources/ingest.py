@@ -10,6 +10,9 @@ writes its files under a ``load_id`` sub-partition and records the commit only
 after both writes finish, and readers keep committed loads only, so a load that
 stops half-way leaves nothing visible and its restart loads those files again.
 
+A file that is issued anew replaces all lines it delivered before: its commit says
+so, and readers keep only the loads of a file from its last replacement on.
+
 Spell rows are never dropped: a row whose dates cannot be read keeps its other
 columns, gets ``date_ok = false`` and is also copied to the quarantine.
 """
@@ -121,8 +124,11 @@ def both_outputs(checked: DataFrame) -> DataFrame:
     )
 
 
+COMMITS = "source_file string, load_id string, committed_at timestamp_ntz, sequence long, replaces boolean, issue string"
+
+
 class AbsenceStore:
-    """Typed absence lines, quarantine and commit log below ``root``."""
+    """Typed absence lines, quarantine and commit log below ``root``. Assumes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -130,57 +136,103 @@ class AbsenceStore:
         self.lines_path = f"{self.root}/lines"
         self.commits_path = f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self.commits_path)
+    def commits(self) -> DataFrame:
+        """One row per file and load: its place in the order of loads, whether it replaced the file, and which issue it was."""
+        if read_parquet_or_none(self.spark, self.commits_path) is None:
+            return self.spark.createDataFrame([], COMMITS)
+        found = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        return found.fillna({"sequence": 0, "replaces": False})
 
-    def committed_loads(self) -> list[str]:
-        c = self.commits()
-        return [] if c is None else [r[0] for r in c.select("load_id").distinct().collect()]
+    def last_sequence(self) -> int:
+        return self.commits().agg(F.max("sequence")).first()[0] or 0
 
-    def _committed(self, kind: str) -> DataFrame | None:
+    def _stored(self, kind: str) -> DataFrame | None:
+        """Committed rows with ``current`` (not replaced since) and ``delivered`` (not itself a replacement)."""
         df = read_parquet_or_none(self.spark, self.lines_path)
         if df is None:
             return None
-        return df.where((F.col("kind") == kind) & F.col("load_id").isin(self.committed_loads()))
+        commits = self.commits()
+        last = commits.where("replaces").groupBy("source_file").agg(F.max("sequence").alias("_since"))
+        loads = commits.join(last, "source_file", "left").groupBy("source_file", "load_id").agg(
+            F.bool_or(F.coalesce(F.col("sequence") >= F.col("_since"), F.lit(True))).alias("current"),
+            F.bool_or(~F.col("replaces")).alias("delivered"),
+        )
+        rows = df.where(F.col("kind") == kind).join(loads, ["source_file", "load_id"])
+        return rows.withColumn("year_month", F.col("year_month").cast("string"))
+
+    def all_lines(self) -> DataFrame | None:
+        """Typed lines of every load, replaced ones included, with ``current`` and ``delivered``."""
+        df = self._stored("typed")
+        return None if df is None else df.select(*ABSENCE_TYPED_COLUMNS, "current", "delivered")
 
     def lines(self) -> DataFrame | None:
-        """Committed typed lines (partition-pruned by kind, load and month)."""
-        df = self._committed("typed")
-        return None if df is None else df.select(*ABSENCE_TYPED_COLUMNS).withColumn(
-            "year_month", F.col("year_month").cast("string")
-        )
+        """Typed lines of every file as last issued."""
+        df = self._stored("typed")
+        return None if df is None else df.where("current").select(*ABSENCE_TYPED_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
-        df = self._committed("quarantine")
-        return None if df is None else df.select(*QUARANTINE_COLUMNS)
+        df = self._stored("quarantine")
+        return None if df is None else df.where("current").select(*QUARANTINE_COLUMNS)
+
+    def _write(self, events: DataFrame) -> str:
+        load_id = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        (
+            both_outputs(checked_lines(events, for_write=True))
+            .withColumn("load_id", F.lit(load_id))
+            .write.mode("append")
+            .partitionBy("kind", "year_month", "load_id")
+            .parquet(self.lines_path)
+        )
+        return load_id
+
+    def _commit(self, files: DataFrame, load_id: str, replaces: bool, issue: Column | None = None) -> None:
+        """Make a load visible; the record of all its files is one file, so it appears whole or not at all."""
+        stamp = dt.datetime.now().replace(microsecond=0)
+        record = files.select(
+            "source_file",
+            F.lit(load_id).alias("load_id"),
+            F.lit(stamp).cast("timestamp_ntz").alias("committed_at"),
+            F.lit(self.last_sequence() + 1).cast("long").alias("sequence"),
+            F.lit(replaces).alias("replaces"),
+            (F.lit(None).cast("string") if issue is None else issue).alias("issue"),
+        )
+        record.coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def load(self, events: DataFrame) -> str | None:
         """Load lines not yet committed, by file and row; returns the load id, or None if nothing was new.
 
-        A file that arrives in parts is completed by later loads.
+        A file that arrives in parts is completed by later loads. Stored lines
+        are read only for files that have been loaded before.
         """
         check_required_columns(events)
-        stored = read_parquet_or_none(self.spark, self.lines_path)
-        committed = self.commits()
+        known = self.commits().select("source_file").distinct()
+        again = events.select("source_file").distinct().join(known, "source_file", "left_semi")
         pending = events
-        if stored is not None and committed is not None:
-            loaded = stored.join(committed.select("load_id").distinct(), "load_id", "left_semi")
+        if not again.isEmpty():
+            stored = self.spark.read.parquet(self.lines_path).select(*ABSENCE_LINE_KEY, "load_id")
+            loads = self.commits().select("load_id").distinct()
+            loaded = stored.join(again, "source_file", "left_semi").join(loads, "load_id", "left_semi")
             pending = events.join(loaded.select(*ABSENCE_LINE_KEY).distinct(), list(ABSENCE_LINE_KEY), "left_anti")
         files = pending.select("source_file").distinct()
         if files.isEmpty():
             return None
-        load_id = f"{dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        (
-            both_outputs(checked_lines(pending, for_write=True))
-            .withColumn("load_id", F.lit(load_id))
-            .write.mode("append")
-            .partitionBy("kind", "year_month", "load_id")
-            .parquet(self.lines_path)
-        )
-        stamp = dt.datetime.now().replace(microsecond=0)
-        files.select("source_file", F.lit(load_id).alias("load_id"), F.lit(stamp).cast("timestamp_ntz").alias(
-            "committed_at"
-        )).coalesce(1).write.mode("append").parquet(self.commits_path)
+        load_id = self._write(pending)
+        self._commit(files, load_id, replaces=False)
+        return load_id
+
+    def replace_files(self, issues: DataFrame, lines: DataFrame) -> str | None:
+        """Replace everything the files of ``issues`` (``source_file``, ``issue``) delivered before by their ``lines``.
+
+        All files change in one commit; a file without lines ends up empty. Files whose current
+        content is already that ``issue`` are left alone. Returns the load id, or None if nothing was new.
+        """
+        check_required_columns(lines)
+        now = self.commits().groupBy("source_file").agg(F.max_by("issue", "sequence").alias("issue"))
+        new = issues.join(now, ["source_file", "issue"], "left_anti")
+        if new.isEmpty():
+            return None
+        load_id = self._write(lines.join(new.select("source_file"), "source_file", "left_semi"))
+        self._commit(new, load_id, replaces=True, issue=F.col("issue"))
         return load_id
 
 
@@ -199,8 +251,7 @@ class SpellStore:
         c = read_parquet_or_none(self.spark, self.commits_path)
         if df is None or c is None:
             return None
-        loads = [r[0] for r in c.select("load_id").distinct().collect()]
-        return df.where(F.col("load_id").isin(loads)).drop("load_id")
+        return df.join(c.select("load_id").distinct(), "load_id", "left_semi").drop("load_id")
 
     def rows(self) -> DataFrame | None:
         return self._committed(self.rows_path)

@@ -1,9 +1,9 @@
 """Reading Excel workbooks (.xlsx) as Spark rows.
 
-Spark has no Excel source, so a folder of workbooks is read with the
-``binaryFile`` source and each file is decoded inside ``mapInPandas`` on the
-executors: a workbook is a zip of XML parts and cannot be split, so the unit
-of parallelism is the file. Only the first sheet is read; its first row is the
+Spark has no Excel source, so workbooks come as binary values, from a table or
+from a folder read with the ``binaryFile`` source, and each is decoded by a
+pandas function on the executors: a workbook is a zip of XML parts and cannot be split, so the unit
+of parallelism is the file. Only the first sheet in tab order is read; its first row is the
 header. Every cell is returned as text, the way a user would read it: shared
 and inline strings as written, numbers as plain decimals, booleans as TRUE/FALSE,
 error cells as their code (``#VALUE!``), and numbers in a date format as
@@ -13,8 +13,9 @@ same strict rules as for any other input.
 A workbook that lacks one of the expected columns fails the job, which names
 the file and every missing header.
 
-Each line keeps its file (relative to the folder read) and its sheet row
-number, and is stamped with the file's modification time as ``loaded_at``.
+Each line keeps its file and its sheet row number, and is stamped with the time
+its workbook was loaded. For a folder these are the path below it and the
+file's modification time.
 """
 
 from __future__ import annotations
@@ -75,7 +76,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN_NS}t"))
+    """Plain text, or the runs of rich text; reading aids for Asian scripts are not part of it."""
+    parts = [*node.findall(f"{MAIN_NS}t"), *node.findall(f"{MAIN_NS}r/{MAIN_NS}t")]
+    return "".join(t.text or "" for t in parts)
 
 
 def _first_sheet(z: zipfile.ZipFile) -> str:
@@ -151,18 +154,24 @@ def _cell(c, strings: list[str], date_styles: set[int], epoch: dt.datetime) -> s
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """(row number, {column index: text}) for every row of the first sheet."""
+    """(row number, {column index: text}) for every row of the first sheet.
+
+    A row or cell that doesn't say where it is follows the one before it.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         dates, epoch = _date_styles(z), _epoch(z)
         with z.open(_first_sheet(z)) as sheet:
+            number = 0
             for _, row in ET.iterparse(sheet):
                 if row.tag != f"{MAIN_NS}row":
                     continue
-                cells = {}
+                number = int(row.get("r", number + 1))
+                cells, column = {}, -1
                 for c in row.findall(f"{MAIN_NS}c"):
-                    cells[_column_index(c.get("r"))] = _cell(c, strings, dates, epoch)
-                yield int(row.get("r")), cells
+                    column = _column_index(c.get("r")) if c.get("r") else column + 1
+                    cells[column] = _cell(c, strings, dates, epoch)
+                yield number, cells
                 row.clear()
 
 
@@ -187,6 +196,28 @@ def decode_workbook(
     return out
 
 
+def workbook_lines(files: DataFrame, headers: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+    """Lines of workbooks given as ``source_file``, ``loaded_at`` and ``content``: the two, ``sheet_row`` and ``columns`` as text.
+
+    ``source_file`` is unique. Rows without any filled cell are left out.
+    """
+    cols = list(columns)
+    schema = ", ".join(["source_file string", "sheet_row int", *[f"`{c}` string" for c in cols], "loaded_at timestamp_ntz"])
+
+    def decode(workbook: pd.DataFrame) -> pd.DataFrame:
+        name, loaded, content = workbook.iloc[0][["source_file", "loaded_at", "content"]]
+        lines = decode_workbook(bytes(content), headers, cols, name)
+        frame = pd.DataFrame([x for x in lines if any(c is not None for c in x[1:])], columns=["sheet_row", *cols])
+        frame.insert(0, "source_file", name)
+        frame["loaded_at"] = loaded
+        return frame
+
+    # Small files decode slowly, so they are spread by number, not by size; a task holds one at a time.
+    tasks = max(1, min(files.count(), 4 * files.sparkSession.sparkContext.defaultParallelism))
+    spread = files.select("source_file", "loaded_at", "content").repartition(tasks, "source_file")
+    return spread.groupBy("source_file").applyInPandas(decode, schema)
+
+
 def read_workbooks(
     spark: SparkSession, folder: str, headers: Mapping[str, str], columns: Sequence[str]
 ) -> DataFrame:
@@ -196,30 +227,28 @@ def read_workbooks(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.xlsx")
         .load(folder)
-        .select("path", "modificationTime", "content")
     )
-    cols = list(columns)
-    schema = ", ".join(["path string", "sheet_row int", *[f"`{c}` string" for c in cols], "modified timestamp"])
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, modified, content in zip(batch["path"], batch["modificationTime"], batch["content"]):
-                lines = decode_workbook(bytes(content), headers, cols, path)
-                frame = pd.DataFrame(lines, columns=["sheet_row", *cols])
-                frame.insert(0, "path", path)
-                frame["modified"] = modified
-                yield frame
-
     root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*", "", folder.rstrip("/"))
     root = re.sub(r"^file:", "", root)
-    lines = files.mapInPandas(decode, schema)
     start = F.locate(root + "/", F.col("path")) + F.lit(len(root) + 1)
-    return lines.select(
+    named = files.select(
         F.col("path").substr(start, F.lit(1 << 20)).alias("source_file"),
-        "sheet_row",
-        *cols,
-        F.col("modified").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
+        "content",
     )
+    return workbook_lines(named, headers, columns)
+
+
+def absence_workbook_lines(files: DataFrame) -> DataFrame:
+    """Attendance workbooks (``source_file``, ``loaded_at``, ``content``) as absence lines (the ``absence_events`` layout)."""
+    lines = workbook_lines(files, ABSENCE_HEADERS, ABSENCE_REQUIRED_COLUMNS)
+    return lines.select(*ABSENCE_REQUIRED_COLUMNS, "source_file", "sheet_row", "loaded_at")
+
+
+def spell_workbook_lines(files: DataFrame) -> DataFrame:
+    """HR-export workbooks (``source_file``, ``loaded_at``, ``content``) as spell rows (the ``employment_spells`` layout)."""
+    columns = list(SPELL_HEADERS.values())
+    return workbook_lines(files, SPELL_HEADERS, columns).select(*columns, "loaded_at")
 
 
 def read_absence_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,5 +259,5 @@ def read_absence_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_spell_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """HR-export workbooks below ``folder`` as spell rows (the ``employment_spells`` layout)."""
-    columns = ["badge", "name", "section", "status", "exit_reason", "hired_at", "exited_at"]
+    columns = list(SPELL_HEADERS.values())
     return read_workbooks(spark, folder, SPELL_HEADERS, columns).select(*columns, "loaded_at")
