@@ -90,17 +90,16 @@ def test_incremental_refresh_replaces_only_touched_months(spark, scratch):
         ("2024-02-10", "1", "A", "c", "S", "e", "2", "8", "f1", 3, early),
         ("2024-01-11", "1", "A", "c", "S", "e", "4", "8", "fix", 2, late),  # late correction for January
     ]
-    lines = absence_ops.kept_lines(spark.createDataFrame(rows, ABSENCE_EVENTS), extra=["loaded_at"])
-    path = os.path.join(tempfile.mkdtemp(prefix="refresh-", dir=scratch), "monthly")
-    cutoff = "2024-04-01 00:00:00"
-    absence_jobs.build_monthly_store(lines.where(F.col("loaded_at") < F.to_timestamp_ntz(F.lit(cutoff))), path)
-    feb_files = sorted(os.listdir(os.path.join(path, "year_month=2024-02")))
-    absence_jobs.refresh_monthly_store(lines, path, cutoff)
-    first = _sorted(absence_jobs.read_monthly_store(spark, path))
+    events, cutoff = spark.createDataFrame(rows, ABSENCE_EVENTS), "2024-04-01 00:00:00"
+    store = absence_jobs.monthly_store(spark, tempfile.mkdtemp(prefix="refresh-", dir=scratch))
+    absence_jobs.build_monthly_store(events.where(F.col("loaded_at") < F.to_timestamp_ntz(F.lit(cutoff))), store)
+    absence_jobs.refresh_monthly_store(events, store, cutoff)
+    first = _sorted(store.read())
     assert first == [("2024-01", 5.0, 16.0, 31.25, True), ("2024-02", 2.0, 8.0, 25.0, False)]
-    assert sorted(os.listdir(os.path.join(path, "year_month=2024-02"))) == feb_files
-    absence_jobs.refresh_monthly_store(lines, path, cutoff)
-    assert _sorted(absence_jobs.read_monthly_store(spark, path)) == first
+    added = spark.read.parquet(store.versions.current()["rows"][-1])
+    assert [r.year_month for r in added.collect()] == ["2024-01"]  # February was not written again
+    absence_jobs.refresh_monthly_store(events, store, cutoff)
+    assert _sorted(store.read()) == first
 
 
 def test_spells_ingest_keeps_every_row_and_flags_bad_dates(spark, table_dir, scratch):

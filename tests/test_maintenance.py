@@ -13,7 +13,7 @@ import pytest
 from tests.fixtures import skills_tables
 from workforce.operators import maintenance as ops
 from workforce.plans import maintenance as jobs
-from workforce.schemas import RATING_UPDATES, ROLE_REQUESTS, STAFF_REMOVALS
+from workforce.schemas import RATING_UPDATES, ROLE_REQUESTS, SKILL_RATINGS, STAFF_REMOVALS
 
 T0 = dt.datetime(2024, 7, 1, 8, 0, 0)
 
@@ -153,3 +153,17 @@ def test_resolve_role_ids_is_exact(spark, name):
     updates = spark.createDataFrame([(1, T0, 1, None, name, 1), (1, T0, 1, None, None, 1)], RATING_UPDATES)
     got = {r.role: r.role_id for r in ops.resolve_role_ids(updates, roles).collect()}
     assert got == {name: 1 if name == "Weld" else None, None: None}
+
+
+def test_a_removal_rewrites_only_files_with_the_employee(spark, table_dir, scratch):
+    folder = folder_with(spark, table_dir, removals=[(1, _at(1))])
+    store = jobs.SkillsStore(spark, folder, tempfile.mkdtemp(prefix="removal-", dir=scratch))
+    parts = [(i, i, 1, 2, _at(1)) for i in (1, 2, 3)]
+    segments = [spark.createDataFrame([p], SKILL_RATINGS).coalesce(1) for p in parts]
+    for s in segments:
+        store.tables.commit(append={"skill_ratings": s}, initial={"staff": [f"{folder}/staff.parquet"]})
+    before = store.tables.current()["skill_ratings"]
+    jobs.run_removals(store)
+    after = store.tables.current()["skill_ratings"]
+    assert sorted(r.employee_id for r in store.read("skill_ratings").collect()) == [2, 3]
+    assert [any(s in f for f in after) for s in before] == [False, True, True]

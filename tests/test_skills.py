@@ -101,3 +101,13 @@ def test_create_skill_tables_leaves_existing_tables(spark, scratch):
     assert create_skill_tables(spark, folder) == ["job_roles", "staff", "skill_ratings"]
     assert create_skill_tables(spark, folder) == []
     assert spark.read.parquet(f"{folder}/skill_ratings.parquet").count() == 0
+
+
+def test_grid_of_a_very_large_catalog(spark):
+    roles = spark.range(12_000).selectExpr("id AS role_id", "concat('role ', id) AS role")
+    levels = spark.createDataFrame([(1, "A", 0, 3), (1, "A", 11_999, 5), (2, "B", 7, 1)], "employee_id long, name string, role_id long, level int")
+    cells = ops.grid(levels, roles)
+    assert cells.count() == cells.select("employee_id", "role").distinct().count() == 24_000
+    assert {(r.employee_id, r.role, r.level) for r in cells.where("level > 0").collect()} == {
+        (1, "role 0", 3), (1, "role 11999", 5), (2, "role 7", 1)
+    }

@@ -1,30 +1,50 @@
-"""Partition-level writers and the narrow-scan spreader."""
+"""Keyed tables, their upserts and merges, and the narrow-scan spreader."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
-from workforce.sources.tables import spread_narrow_input, upsert_partitions
-
-
-def _rows(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect())
-
-
-def test_upsert_replaces_by_key_and_leaves_other_partitions(spark, scratch):
-    root = tempfile.mkdtemp(prefix="upsert-", dir=scratch)
-    path = os.path.join(root, "table")
-    first = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "c", "y")], "k int, v string, p string")
-    upsert_partitions(first, path, ["k"], ["p"], os.path.join(root, "s1"))
-    y_files = sorted(os.listdir(os.path.join(path, "p=y")))
-    change = spark.createDataFrame([(2, "B", "x"), (4, "d", "x")], "k int, v string, p string")
-    upsert_partitions(change, path, ["k"], ["p"], os.path.join(root, "s2"))
-    expected = [(1, "a", "x"), (2, "B", "x"), (3, "c", "y"), (4, "d", "x")]
-    assert _rows(spark, path) == expected
-    assert sorted(os.listdir(os.path.join(path, "p=y"))) == y_files
-    upsert_partitions(change, path, ["k"], ["p"], os.path.join(root, "s3"))  # applied again: no change
-    assert _rows(spark, path) == expected
+import glob
+
+import pytest
+
+from workforce.sources.keyed import MAX_SEGMENTS, KeyedTable
+from workforce.sources.tables import spread_narrow_input
+from workforce.sources.versions import VersionedTables
+
+
+def _upsert(spark, table, rows):
+    table.upsert(spark.createDataFrame(list(rows.items()), "k int, v string"))
+
+
+def test_upserts_replace_by_key_over_many_segments(spark, scratch):
+    table, want = KeyedTable(spark, f"{scratch}/keyed", ["k"]), {}
+    assert table.read() is None
+    for step in range(MAX_SEGMENTS + 1):
+        rows = {k: f"{step}/{k}" for k in (range(500) if step == 0 else range(step, step + 4))}
+        _upsert(spark, table, rows)
+        want |= rows
+    _upsert(spark, table, rows)  # a repeated step changes nothing
+    assert dict(table.read().collect()) == want
+    assert len(table.versions.current()["rows"]) <= MAX_SEGMENTS
+    # the large first segment was not rewritten for the small ones
+    assert "v000001" in table.versions.current()["rows"][0]
+
+
+@pytest.mark.parametrize("stopped_at", [1, 2])
+def test_an_upsert_stopped_before_its_record_changes_nothing(spark, scratch, monkeypatch, stopped_at):
+    root = f"{scratch}/stopped-{stopped_at}"
+    table = KeyedTable(spark, root, ["k"])
+    if stopped_at == 2:
+        _upsert(spark, table, {1: "a", 2: "b"})
+    before = {} if stopped_at == 1 else {1: "a", 2: "b"}
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTables, "_record", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            _upsert(spark, table, {2: "B", 3: "c"})
+    assert glob.glob(f"{root}/v*/rows/*.parquet")  # the rows were written, but not listed
+    again = KeyedTable(spark, root, ["k"])
+    assert dict(again.read().collect() if again.read() else []) == before
+    _upsert(spark, again, {2: "B", 3: "c"})
+    assert dict(again.read().collect()) == before | {2: "B", 3: "c"}
 
 
 def test_spread_only_narrow_scans(spark, scratch):

@@ -15,6 +15,8 @@ from tests.fixtures import spell_tables
 from workforce.operators import turnover as ops
 from workforce.plans import turnover as plans
 
+AS_OF = dt.date(2024, 6, 30)
+
 
 @pytest.fixture(scope="module")
 def spells_dir(spark, scratch):
@@ -54,7 +56,7 @@ def test_years_come_from_unfiltered_rows(spark, spells_dir):
 
 
 def test_reporting_months_stop_at_the_as_of_month(spark, spells_dir):
-    got = {(r.year, r.month) for r in plans.reporting_months(spark, spells_dir).collect()}
+    got = {(r.year, r.month) for r in plans.reporting_months(spark, spells_dir, AS_OF).collect()}
     assert (2023, 12) in got and (2024, 6) in got and (2024, 7) not in got
     assert len(got) == 12 + 12 + 6
 
@@ -101,7 +103,7 @@ def test_employment_periods_merge_overlaps(spark, table_dir):
         ("8", "m", "S", "D", "r", "n/a", "2024-03-01", t),  # no hire
     ]
     folder = table_dir(spark, {"employment_spells": (rows, EMPLOYMENT_SPELLS)})
-    got = {r.badge: (r.spells, r.rehires, r.days_employed) for r in plans.employment_periods(spark, folder).collect()}
+    got = {r.badge: (r.spells, r.rehires, r.days_employed) for r in plans.employment_periods(spark, folder, AS_OF).collect()}
     assert got == {"7": (5, 4, 12 + 2), "8": (1, 0, 0)}
 
 

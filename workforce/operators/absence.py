@@ -35,7 +35,7 @@ from workforce.functions import (
     percent_text,
     year_month,
 )
-from workforce.operators.numbering import number_rows
+from workforce.operators.numbering import number_rows, running_sum
 from workforce.schemas import ABSENCE_DAY_KEY, ABSENCE_LINE_KEY, ABSENCE_REQUIRED_COLUMNS
 
 
@@ -195,13 +195,11 @@ def event_monthly(lines: DataFrame) -> DataFrame:
 def top_employees(lines: DataFrame, k: int) -> DataFrame:
     """Per month, the ``k`` employee labels with the most absent hours (ties: label order), ranked from 1.
 
-    A month holds every employee who worked in it, so the ranking uses the
-    range-partitioned numbering rather than one window per month.
+    A month holds every employee who worked in it, but each task hands on only
+    its own first ``k`` of a month (Spark applies the limit on the rank before the shuffle).
     """
-    per_employee = employee_monthly(lines)
-    ranked = number_rows(
-        per_employee, [F.col("absent_hours").desc(), F.col("employee_label")], ["year_month"], name="rank", few_groups=True
-    )
+    best_first = Window.partitionBy("year_month").orderBy(F.desc("absent_hours"), "employee_label")
+    ranked = employee_monthly(lines).withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select(
         "year_month", "rank", "employee_label", "absent_hours", "base_hours", "absence_pct"
     )
@@ -214,16 +212,16 @@ def filter_months(lines: DataFrame, months: Sequence[str] | None) -> DataFrame:
     return lines.where(year_month("work_date").isin(list(months)))
 
 
-def filter_employees(lines: DataFrame, labels: Column | DataFrame | Sequence[str] | None) -> DataFrame:
+def filter_employees(lines: DataFrame, labels: Column | str | DataFrame | Sequence[str] | None) -> DataFrame:
     """Keep lines of chosen employee labels.
 
-    ``labels`` is a predicate on the lines, a DataFrame with an ``employee_label``
+    ``labels`` is a predicate on the lines (a column or SQL text), a DataFrame with an ``employee_label``
     column (semi-joined, for selections too large to inline), a list, or ``None``
     for everyone.
     """
     if labels is None:
         return lines
-    if isinstance(labels, Column):
+    if isinstance(labels, Column | str):
         return lines.where(labels)
     label = absence_label("name", "badge")
     if isinstance(labels, DataFrame):
@@ -273,6 +271,26 @@ def employee_labels(lines: DataFrame) -> DataFrame:
     return numbered.select("position", "employee_label")
 
 
+def episodes(lines: DataFrame) -> DataFrame:
+    """Absence episodes per badge: runs of absent days with no attended day between them.
+
+    A day is absent if its absent hours are above 0 over all its lines, else attended if
+    its base hours are, else off; days off don't end an episode. All absent days of an
+    episode have the same number of attended days before them, so a running count of
+    those names it, however many tasks a badge's days are spread over.
+    """
+    days = lines.groupBy("badge", "work_date").agg(*_hour_sums())
+    absent = F.col("absent_hours") > 0
+    worked = days.where(absent | (F.col("base_hours") > 0)).withColumn("_attended", F.when(absent, 0).otherwise(1))
+    counted = running_sum(worked, "_attended", ["work_date"], ["badge"], "_episode")
+    return counted.where("_attended = 0").groupBy("badge", "_episode").agg(
+        F.min("work_date").alias("start_date"),
+        F.max("work_date").alias("end_date"),
+        F.count(F.lit(1)).alias("absent_days"),
+        F.sum("absent_hours").alias("absent_hours"),
+    ).drop("_episode")
+
+
 def late_lines(events: DataFrame) -> DataFrame:
     """Lines loaded on or after the first day of the second month after their work month.
 

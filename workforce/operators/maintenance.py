@@ -198,29 +198,27 @@ def batch_log(outcome: BatchOutcome) -> DataFrame:
 # --- removals ------------------------------------------------------------------------------------
 
 
-def delete_employees(
-    removals: DataFrame, staff: DataFrame, ratings: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(report, staff without the ids, ratings without their rows).
+def removed_ids(removals: DataFrame) -> DataFrame:
+    """The distinct employee ids of the removal requests."""
+    return removals.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
 
-    The report has one row per requested id: whether staff had it and how many
-    ratings (orphans included) were removed.
-    """
-    ids = removals.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of other employees than ``ids``."""
+    return rows.join(ids, "employee_id", "left_anti").select(*rows.columns)
+
+
+def removal_report(ids: DataFrame, staff: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per requested id: whether staff has it and how many ratings (orphans included) go with it."""
     found = staff.select("employee_id").distinct().withColumn("found", F.lit(True))
     counts = ratings.select("employee_id").join(ids, "employee_id", "left_semi").groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("ratings_removed")
     )
-    report = ids.join(found, "employee_id", "left").join(counts, "employee_id", "left").select(
+    return ids.join(found, "employee_id", "left").join(counts, "employee_id", "left").select(
         "employee_id",
         F.coalesce("found", F.lit(False)).alias("found"),
         F.coalesce("ratings_removed", F.lit(0)).cast("long").alias("ratings_removed"),
     )
-    return (
-        report,
-        staff.join(ids, "employee_id", "left_anti").select(*staff.columns),
-        ratings.join(ids, "employee_id", "left_anti").select(*ratings.columns),
-    )
 
 
 # --- audit ---------------------------------------------------------------------------------------

@@ -65,3 +65,20 @@ def number_rows(
         name, (F.col("_before") + F.col("_local") - F.col("_first") + F.lit(1)).cast("int")
     )
     return out.select(*df.columns, name)
+
+
+def running_sum(df: DataFrame, value: str, order_by: Sequence[Column | str], partition_by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the group up to and including each row.
+
+    As with :func:`number_rows`, a group may span many tasks: each adds up its own rows,
+    and what the tasks before it hold of the group comes from a small table of sums.
+    """
+    groups = list(partition_by)
+    tagged = df.orderBy(*[F.col(g) for g in groups], *order_by).withColumn("_rid", F.monotonically_increasing_id())
+    ids = materialize(tagged, "summed").withColumn("_part", F.shiftright("_rid", _ROW_BITS))
+    here = Window.partitionBy("_part", *groups).orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ids.groupBy("_part", *groups).agg(F.sum(value).alias("_sum"))
+    sums = sums.select("_part", *groups, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    out = ids.withColumn("_here", F.sum(value).over(here)).join(sums, ["_part", *groups])
+    return out.select(*df.columns, (F.col("_before") + F.col("_here")).alias(name))

@@ -7,22 +7,23 @@ of an (employee, role) pair is that of its record with the highest
 ``rating_id``.
 
 The role catalog is a small dimension of fixed size. It is broadcast after its
-size is checked, and its rows are brought to the driver only to name the
-columns of the wide matrix and to lay out the grid; a catalog larger than
-:data:`MAX_ROLES` is refused rather than inlined.
+size is checked, and joined like any other table beyond that. Its rows are brought to the
+driver only to name the columns of the wide matrix, which refuses a catalog
+larger than :data:`MAX_ROLES`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions import day_text, staff_label
 from workforce.operators.numbering import number_rows
 
-# Largest role catalog that may be broadcast and inlined into the grid and the
-# wide matrix's column list.
+# Largest role catalog that is broadcast, and that the wide matrix takes as columns.
 MAX_ROLES = 10_000
+# Roles of the grid that are laid out together.
+BLOCK_ROLES = 2_000
 # Key columns of the wide matrix; role names may not collide with them.
 MATRIX_KEY_COLUMNS = ("employee_id", "name")
 
@@ -74,18 +75,27 @@ def first_levels(recs: DataFrame) -> DataFrame:
 def grid(levels: DataFrame, roles: DataFrame, value: str = "level") -> DataFrame:
     """Every employee present in ``levels`` against every catalog role; 0 where unrated.
 
-    Each employee's levels are gathered into a map (at most one entry per role,
-    so bounded by the catalog) and the catalog is laid out from an inlined
-    array, which avoids both a cross join and a join back to the levels.
+    The catalog is laid out in blocks of up to about :data:`BLOCK_ROLES` roles. Each employee's
+    levels are gathered into a map (at most one entry per role), which meets
+    every block once: no cross join, and no join back to the levels.
     """
-    catalog = role_list(roles)
+    size = roles.count()
+    blocks = size // BLOCK_ROLES + 1
+
+    def block(role_id: Column) -> Column:
+        return F.pmod(role_id, F.lit(blocks))
+
+    catalog = roles.groupBy(block(F.col("role_id")).alias("_block")).agg(F.collect_list(F.struct("role_id", "role")).alias("_roles"))
     per_employee = levels.groupBy("employee_id", "name").agg(
         F.map_from_entries(F.collect_list(F.struct("role_id", value))).alias("_levels")
     )
-    roles_array = F.array(*[F.struct(F.lit(i).cast("long").alias("role_id"), F.lit(n).alias("role")) for i, n in catalog])
-    if not catalog:
-        roles_array = F.array().cast("array<struct<role_id:bigint,role:string>>")
-    cells = per_employee.select("employee_id", "name", "_levels", F.inline(roles_array))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    spread = per_employee.select("employee_id", "name", "_levels", F.explode(numbers).alias("_block"))
+    if blocks > 1:
+        spread = spread.withColumn("_levels", F.map_filter("_levels", lambda role_id, _: block(role_id) == F.col("_block")))
+    cells = spread.join(F.broadcast(catalog) if size <= MAX_ROLES else catalog, "_block").select(
+        "employee_id", "name", "_levels", F.inline("_roles")
+    )
     return cells.select(
         "employee_id",
         "name",
@@ -205,6 +215,38 @@ def roster(long: DataFrame) -> DataFrame:
     return number_rows(long, [F.col("name"), F.col("employee_id")], ["role"], few_groups=True)
 
 
+def evolution(recs: DataFrame) -> DataFrame:
+    """Per role and month, from its first record to the last of any role: rated employees and their average level at month's end.
+
+    An employee's level in a role changes only in months with a newer record (by
+    ``rating_id``) than all before. Each change adds or replaces a level in the role's
+    sums from that month on, so months without records need no rows per employee.
+    """
+    month = F.trunc("rated_at", "month").alias("month")
+    last = recs.groupBy("employee_id", "role_id", "role", month).agg(
+        F.max("rating_id").alias("rating_id"), F.max_by("level", "rating_id").alias("level")
+    )
+    # One person's months in one role.
+    before = Window.partitionBy("employee_id", "role_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.max("rating_id").over(before)
+    held = F.max_by("level", "rating_id").over(before)
+    changes = last.select(
+        "role_id", "role", "month",
+        F.when(known.isNull(), 1).otherwise(0).alias("employees"),
+        F.when(known.isNull(), F.col("level")).when(F.col("rating_id") > known, F.col("level") - held).otherwise(0).alias("levels"),
+    ).groupBy("role_id", "role", "month").agg(F.sum("employees").alias("employees"), F.sum("levels").alias("levels"))
+    end = recs.agg(F.max(F.trunc("rated_at", "month"))).scalar()
+    first = changes.groupBy("role_id", "role").agg(F.min("month").alias("_first"))
+    months = first.select("role_id", "role", F.explode(F.sequence("_first", end, F.expr("interval 1 month"))).alias("month"))
+    filled = months.join(changes, ["role_id", "role", "month"], "left")
+    upto = Window.partitionBy("role_id").orderBy("month")  # one row per calendar month
+    sums = filled.select(
+        "role_id", "role", F.date_format("month", "yyyy-MM").alias("year_month"),
+        F.sum("employees").over(upto).alias("employees"), F.sum("levels").over(upto).alias("levels"),
+    )
+    return sums.select("role_id", "role", "year_month", "employees", (F.col("levels") / F.col("employees")).alias("avg_level"))
+
+
 def filter_roles(long: DataFrame, roles: list[str] | None) -> DataFrame:
     """Keep grid rows of the chosen role names (exact); ``None`` keeps all."""
     return long if roles is None else long.where(F.col("role").isin(list(roles)))

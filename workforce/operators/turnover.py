@@ -22,6 +22,7 @@ calendar month (per group), a calendar-bounded size.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -161,6 +162,31 @@ def turnover_measures(spells: DataFrame, months: DataFrame, by: Sequence[str] =
     return measures_from_events(month_events(spells, by), months, by)
 
 
+def retention(counted: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per hire year and number of years: the hires, and those still employed after that many years.
+
+    A spell's completed years are counted once; those who reached an anniversary are the sum over
+    this and all later ones, in a window over calendar years. A 29 February counts as the
+    28th in other years. Only anniversaries that all hires of a year reached by ``as_of`` are shown.
+    An exit before the hire never remains.
+    """
+    last = (as_of + dt.timedelta(days=1)).year - 1
+    begun = F.year("exited_at") - F.year("hired_at")
+    reached = F.col("exited_at") >= F.col("hired_at") + F.make_ym_interval(begun)
+    years = F.lit(last) - F.year("hired_at")
+    completed = F.when(F.col("exited_at").isNull(), years).otherwise(F.least(begun - F.when(reached, 0).otherwise(1), years))
+    spells = counted.where(F.year("hired_at") < last).select(
+        F.year("hired_at").alias("hire_year"), F.greatest(completed, F.lit(0)).alias("years")
+    )
+    ended = spells.groupBy("hire_year", "years").agg(F.count(F.lit(1)).alias("n"))
+    steps = ended.select("hire_year").distinct().select("hire_year", F.explode(F.sequence(F.lit(1), F.lit(last) - F.col("hire_year"))).alias("years"))
+    all_steps = ended.unionByName(steps.withColumn("n", F.lit(0).cast("long"))).groupBy("hire_year", "years").agg(F.sum("n").alias("n"))
+    hires = Window.partitionBy("hire_year")
+    later = hires.orderBy(F.desc("years"))
+    out = all_steps.select("hire_year", "years", F.sum("n").over(hires).alias("hires"), F.sum("n").over(later).alias("remaining"))
+    return out.where("years > 0").withColumn("retention_pct", F.col("remaining") / F.col("hires") * 100)
+
+
 def exit_reasons(counted: DataFrame) -> DataFrame:
     """Exits per (year of exit, exit reason as written), over counted spells with a readable exit."""
     exits = counted.where(F.col("exited_at").isNotNull())

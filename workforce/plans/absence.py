@@ -6,28 +6,24 @@ caller's action runs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.operators import absence as ops
 from workforce.operators.forecast import section_rate_forecast
 from workforce.session import materialize, new_run_dir
 from workforce.schemas import ABSENCE_LINE_KEY
-from workforce.sources import read_table, replace_partitions, spread_narrow_input
+from workforce.sources import read_table, spread_narrow_input
 from workforce.sources.ingest import AbsenceStore, checked_lines, quarantined_absence
+from workforce.sources.keyed import KeyedTable
 from workforce.sources.versions import VersionedTables
 from workforce.sources.workbooks import absence_workbook_lines
 
 ABSENCE = "absence_events"
 REPORT_COLUMNS = ["source_file", "sheet_row", "work_date", "badge", "name", "section", "absent_hours", "base_hours"]
 
-# Months of the "totals for chosen months" report: the twelve months of 2023.
-TOTALS_MONTHS = [f"2023-{m:02d}" for m in range(1, 13)]
-# Months of the employee filter report: the twelve months of 2022.
-EMPLOYEE_FILTER_MONTHS = [f"2022-{m:02d}" for m in range(1, 13)]
-# Employee filter: labels whose badge, as given, ends in this digit.
-EMPLOYEE_FILTER_BADGE_SUFFIX = "7"
-
 
 def _events(spark: SparkSession, data_dir: str, columns=REPORT_COLUMNS) -> DataFrame:
     events = ops.check_required_columns(read_table(spark, data_dir, ABSENCE)).select(*columns)
@@ -68,18 +64,22 @@ def absence_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.totals(_lines(spark, data_dir))
 
 
-def absence_totals_for_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grand totals restricted to the twelve months of 2023 (one row, zeros when nothing is kept)."""
-    chosen = ops.kept_lines(_events(spark, data_dir), chosen=lambda lines: ops.filter_months(lines, TOTALS_MONTHS))
+def absence_totals_for_months(spark: SparkSession, data_dir: str, months: Sequence[str]) -> DataFrame:
+    """The grand totals restricted to chosen ``YYYY-MM`` months (one row, zeros when nothing is kept)."""
+    chosen = ops.kept_lines(_events(spark, data_dir), chosen=lambda lines: ops.filter_months(lines, months))
     return ops.totals(chosen)
 
 
-def absence_employee_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly hours of employees whose badge ends in 7, within 2022."""
+def absence_employee_filter(
+    spark: SparkSession, data_dir: str, months: Sequence[str] | None = None, employees: Column | str | DataFrame | Sequence[str] | None = None
+) -> DataFrame:
+    """Monthly hours of chosen employees in chosen months.
+
+    ``employees`` is a list or table of ``name - badge`` labels, or a condition on the lines.
+    """
 
     def choose(lines: DataFrame) -> DataFrame:
-        lines = ops.filter_months(lines, EMPLOYEE_FILTER_MONTHS)
-        return ops.filter_employees(lines, F.col("badge").endswith(EMPLOYEE_FILTER_BADGE_SUFFIX))
+        return ops.filter_employees(ops.filter_months(lines, months), employees)
 
     return ops.employee_monthly(ops.kept_lines(_events(spark, data_dir), chosen=choose))
 
@@ -114,6 +114,11 @@ def absence_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trend(_lines(spark, data_dir))
 
 
+def absence_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absence episodes per employee: how often and how long someone stays away, days off not counting as a return."""
+    return ops.episodes(_lines(spark, data_dir))
+
+
 def absence_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and source file, lines loaded on or after the first day of the second month after their work month."""
     return ops.late_lines(read_table(spark, data_dir, ABSENCE, ["source_file", "sheet_row", "work_date", "loaded_at"]))
@@ -160,30 +165,29 @@ def run_absence_report(spark: SparkSession, events: DataFrame, root: str) -> Dat
     return spark.read.parquet(f"{root}/monthly")
 
 
-def build_monthly_store(lines: DataFrame, path: str) -> None:
-    """Write the monthly table, partitioned by month, from lines (with ``loaded_at``)."""
-    rows = ops.monthly(lines).withColumn("touched", F.lit(False)).hint("rebalance", "year_month")
-    rows.write.mode("errorifexists").partitionBy("year_month").parquet(path)
+def monthly_store(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored monthly table: hours and rate per month, and whether a refresh has touched it."""
+    return KeyedTable(spark, root, ["year_month"])
+
+
+def build_monthly_store(events: DataFrame, store: KeyedTable) -> None:
+    """Store the months of all lines."""
+    store.upsert(ops.monthly(ops.kept_lines(events)).withColumn("touched", F.lit(False)))
 
 
-def refresh_monthly_store(lines: DataFrame, path: str, cutoff: str) -> None:
+def refresh_monthly_store(events: DataFrame, store: KeyedTable, cutoff: str) -> None:
     """Recompute, from all lines, every month touched by a line loaded at or after ``cutoff``.
 
-    Only those month partitions are replaced; the set of months is bounded by
-    the calendar and is broadcast to select the lines to recompute.
+    The months, bounded by the calendar, are found first, so that only their lines
+    are shuffled; the store's other months stay.
     """
-    late = lines.where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(cutoff)))
-    touched = late.select(ops.year_month("work_date").alias("_month")).distinct()
-    affected = lines.join(F.broadcast(touched), ops.year_month("work_date") == F.col("_month"), "left_semi")
-    replace_partitions(ops.monthly(affected).withColumn("touched", F.lit(True)), path, ["year_month"])
+    late = ops.parsed_lines(events.where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(cutoff)))).where(ops.has_keys())
+    touched = F.broadcast(late.select(ops.year_month("work_date").alias("_month")).distinct())
 
+    def in_touched(lines: DataFrame) -> DataFrame:
+        return lines.join(touched, ops.year_month("work_date") == F.col("_month"), "left_semi")
 
-def read_monthly_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored monthly table with its ``touched`` flag."""
-    m = spark.read.parquet(path)
-    return m.select(
-        F.col("year_month").cast("string").alias("year_month"), "absent_hours", "base_hours", "absence_pct", "touched"
-    )
+    store.upsert(ops.monthly(ops.kept_lines(events, chosen=in_touched)).withColumn("touched", F.lit(True)))
 
 
 def absence_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,12 +209,11 @@ def absence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly table built from loads before the cutoff, then refreshed for months touched after it."""
-    path = new_run_dir(spark, "absence_refresh") + "/monthly"
-    lines = ops.kept_lines(_events(spark, data_dir, REPORT_COLUMNS + ["loaded_at"]), extra=["loaded_at"])
-    cutoff = F.to_timestamp_ntz(F.lit(REFRESH_CUTOFF))
-    build_monthly_store(lines.where(F.col("loaded_at") < cutoff), path)
-    refresh_monthly_store(lines, path, REFRESH_CUTOFF)
-    return read_monthly_store(spark, path)
+    store = monthly_store(spark, new_run_dir(spark, "absence_refresh"))
+    events = _events(spark, data_dir, REPORT_COLUMNS + ["loaded_at"])
+    build_monthly_store(events.where(F.col("loaded_at") < F.to_timestamp_ntz(F.lit(REFRESH_CUTOFF))), store)
+    refresh_monthly_store(events, store, REFRESH_CUTOFF)
+    return store.read().select("year_month", "absent_hours", "base_hours", "absence_pct", "touched")
 
 
 def refresh_revised_monthly(store: AbsenceStore, report: VersionedTables) -> DataFrame:

@@ -13,6 +13,7 @@ shared checkpoint root and return its result read back from storage.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,16 @@ from workforce.operators import maintenance as ops
 from workforce.operators import skills as skills_ops
 from workforce.session import materialize, new_run_dir
 from workforce.schemas import TABLES
-from workforce.sources import read_parquet_or_none, read_table, replace_partitions, table_path
+from workforce.sources import read_parquet_or_none, read_table, table_path
+from workforce.sources.keyed import KeyedTable
 from workforce.sources.versions import VersionedTables
 
 SKILL_TABLES = ("job_roles", "staff", "skill_ratings")
 BATCH_LOG = "batch_log"
 HIGH_WATER = "id_high_water"
+RATING_COLUMNS = ["rating_id", "employee_id", "role_id", "level", "rated_at"]
 HIGH_WATER_COLUMNS = ("role_id", "employee_id", "rating_id")
 BATCH_LOG_SCHEMA = "batch_id long, status string, reason string, employee_id long, ratings_added long"
-# Hash buckets of the stored current-level table; a merge rewrites only touched buckets.
-CURRENT_LEVEL_BUCKETS = 64
 
 
 @dataclass
@@ -39,6 +40,7 @@ class Change:
 
     rewrite: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
+    replace: dict[str, tuple[list[str], DataFrame]] = field(default_factory=dict)
 
 
 class SkillsStore:
@@ -85,7 +87,8 @@ class SkillsStore:
         )
         for name, col in sources:
             seen = [self.read(name).select(col)]
-            seen += [df.select(col) for key, df in [*change.append.items(), *change.rewrite.items()] if key == name]
+            new = [*change.append.items(), *change.rewrite.items(), *((k, df) for k, (_, df) in change.replace.items())]
+            seen += [df.select(col) for key, df in new if key == name]
             for df in seen:
                 v = df.agg(F.max(col)).first()[0]
                 if v is not None:
@@ -93,7 +96,21 @@ class SkillsStore:
         change.rewrite[HIGH_WATER] = self.spark.createDataFrame(
             [tuple(marks[c] for c in HIGH_WATER_COLUMNS)], ", ".join(f"{c} long" for c in HIGH_WATER_COLUMNS)
         )
-        return self.tables.commit(change.rewrite, change.append, initial=self.source_folders())
+        return self.tables.commit(change.rewrite, change.append, self.source_folders(), change.replace)
+
+    def ratings_without(self, ids: DataFrame) -> tuple[list[str], DataFrame]:
+        """Files of the rating log that hold none of the employees ``ids``, and the others' rows without them.
+
+        Only the id column is read to tell the files apart. Rewritten rows are
+        laid out by employee, so that later removals find them in few files.
+        """
+        log = self.read("skill_ratings")
+        holding = log.select("employee_id", F.input_file_name().alias("file")).join(ids, "employee_id", "left_semi")
+        touched = {r["file"] for r in holding.select("file").distinct().collect()}
+        files = [(unquote(f), f in touched) for f in log.inputFiles()]
+        held = [f for f, hit in files if hit]
+        rows = self.spark.read.parquet(*held) if held else log.limit(0)
+        return [f for f, hit in files if not hit], ops.without_ids(rows.select(*RATING_COLUMNS), ids)
 
     def last_segment(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.tables.current()[name][-1])
@@ -117,7 +134,7 @@ def batch_step(store: SkillsStore, staff: DataFrame, ratings: DataFrame, roles:
 
 
 def _rating_rows(outcome: ops.BatchOutcome) -> DataFrame:
-    return outcome.ratings.select("rating_id", "employee_id", "role_id", "level", "rated_at")
+    return outcome.ratings.select(*RATING_COLUMNS)
 
 
 # --- jobs ----------------------------------------------------------------------------------------
@@ -159,13 +176,14 @@ def run_change_batches(store: SkillsStore) -> tuple[DataFrame, DataFrame, DataFr
 
 def run_removals(store: SkillsStore) -> DataFrame:
     """Remove requested employees with their ratings; returns the per-id report."""
-    report, staff, ratings = ops.delete_employees(
-        store.request("staff_removals"), store.read("staff"), store.read("skill_ratings")
-    )
-    report = materialize(report, "removal-report")
+    staff, ids = store.read("staff"), ops.removed_ids(store.request("staff_removals"))
+    report = materialize(ops.removal_report(ids, staff, store.read("skill_ratings")), "removal-report")
     if report.where("found OR ratings_removed > 0").isEmpty():
         return report
-    store.commit(Change(rewrite={"staff": staff, "skill_ratings": ratings, "removal_report": report}))
+    kept, rows = store.ratings_without(ids)
+    change = Change(rewrite={"staff": ops.without_ids(staff, ids), "removal_report": report})
+    change.replace["skill_ratings"] = kept, rows.repartitionByRange("employee_id")
+    store.commit(change)
     return store.last_segment("removal_report")
 
 
@@ -180,11 +198,11 @@ def run_maintenance(store: SkillsStore) -> DataFrame:
     outcome = batch_step(store, staff, ratings, catalog)
     new_log = ops.batch_log(outcome)
     staff2 = staff.select("employee_id", "name").unionByName(outcome.new_staff.select("employee_id", "name"))
-    ratings2 = ratings.select("rating_id", "employee_id", "role_id", "level", "rated_at").unionByName(
+    ratings2 = ratings.select(*RATING_COLUMNS).unionByName(
         _rating_rows(outcome)
     )
-    report, staff3, ratings3 = ops.delete_employees(store.request("staff_removals"), staff2, ratings2)
-    report = materialize(report, "removal-report")
+    ids = ops.removed_ids(store.request("staff_removals"))
+    report = materialize(ops.removal_report(ids, staff2, ratings2), "removal-report")
     removing = not report.where("found OR ratings_removed > 0").isEmpty()
     if added.isEmpty() and new_log.isEmpty() and not removing:
         return store.applied_batches()
@@ -192,7 +210,10 @@ def run_maintenance(store: SkillsStore) -> DataFrame:
     if not added.isEmpty():
         change.append["job_roles"] = added
     if removing:
-        change.rewrite.update({"staff": staff3, "skill_ratings": ratings3})
+        kept, rows = store.ratings_without(ids)
+        rows = rows.unionByName(ops.without_ids(_rating_rows(outcome), ids))
+        change.rewrite["staff"] = ops.without_ids(staff2, ids)
+        change.replace["skill_ratings"] = kept, rows.repartitionByRange("employee_id")
     else:
         change.append.update(
             {"staff": outcome.new_staff.select("employee_id", "name"), "skill_ratings": _rating_rows(outcome)}
@@ -201,38 +222,19 @@ def run_maintenance(store: SkillsStore) -> DataFrame:
     return store.applied_batches()
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("employee_id"), F.lit(CURRENT_LEVEL_BUCKETS)).cast("int").alias("bucket")
-
+def current_level_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored current levels: one row per employee and role."""
+    return KeyedTable(spark, root, ["employee_id", "role_id"])
 
-def write_current_levels(spark: SparkSession, recs: DataFrame, path: str) -> None:
-    """Store current levels per (employee_id, role_id), partitioned by employee hash bucket."""
-    cur = skills_ops.current_levels(recs).select("employee_id", "role_id", "level", "rated_at", "rating_id")
-    rows = cur.select("*", _bucket()).hint("rebalance", "bucket")
-    rows.write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
-
-def merge_current_levels(spark: SparkSession, path: str, new_ratings: DataFrame, staging: str) -> None:
-    """Upsert new ratings into the stored current levels, rewriting only the touched buckets.
-
-    A pair with a new rating takes the level and time of its newest one; new
-    pairs are inserted; other rows and buckets are left as they are.
-    """
-    fresh = new_ratings.select("employee_id", "role_id", "level", "rated_at", "rating_id", _bucket())
-    touched = fresh.select("bucket").distinct()
-    stored = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-    merged = (
-        stored.unionByName(fresh)
-        .groupBy("bucket", "employee_id", "role_id")
-        .agg(
-            F.max_by("level", "rating_id").alias("level"),
-            F.max_by("rated_at", "rating_id").alias("rated_at"),
-            F.max("rating_id").alias("rating_id"),
-        )
-        .select("employee_id", "role_id", "level", "rated_at", "rating_id", "bucket")
+def merge_current_levels(table: KeyedTable, new_ratings: DataFrame) -> None:
+    """Upsert new ratings: a pair takes the level and time of its newest rating; other rows stay as they are."""
+    newest = new_ratings.groupBy("employee_id", "role_id").agg(
+        F.max_by("level", "rating_id").alias("level"),
+        F.max_by("rated_at", "rating_id").alias("rated_at"),
+        F.max("rating_id").alias("rating_id"),
     )
-    merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, ["bucket"])
+    table.upsert(newest)
 
 
 def create_skill_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -302,10 +304,9 @@ def skill_current_level_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "current_level_merge")
     store = SkillsStore(spark, data_dir, root + "/store")
     staff, ratings, roles = store.read("staff"), store.read("skill_ratings"), store.read("job_roles")
-    path = root + "/current_levels"
-    write_current_levels(spark, skills_ops.records(ratings, staff, roles), path)
-    outcome = batch_step(store, staff, ratings, roles)
-    new = materialize(outcome.ratings, "new-ratings")
+    levels = current_level_table(spark, root + "/current_levels")
+    levels.upsert(skills_ops.current_levels(skills_ops.records(ratings, staff, roles)).drop("name", "role"))
+    new = materialize(batch_step(store, staff, ratings, roles).ratings, "new-ratings")
     if not new.isEmpty():
-        merge_current_levels(spark, path, new, root + "/staging")
-    return spark.read.parquet(path).select("employee_id", "role_id", "level", "rated_at")
+        merge_current_levels(levels, new)
+    return levels.read().select("employee_id", "role_id", "level", "rated_at")

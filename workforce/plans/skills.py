@@ -99,6 +99,12 @@ def skill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.timeline(recs).select("name", "employee_id", "position", "role", "rated_on", "level", "day_text")
 
 
+def skill_evolution_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each role's skill base develops: rated employees and their average level at every month's end."""
+    recs, _ = _records(spark, data_dir)
+    return ops.evolution(recs)
+
+
 def skill_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose level differs from the previous record of the same employee and role."""
     recs, _ = _records(spark, data_dir)

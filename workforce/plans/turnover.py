@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +15,20 @@ from workforce.sources.ingest import SpellStore
 
 SPELLS = "employment_spells"
 
-# The reports' "current date": reporting months stop at this date's month.
-AS_OF = dt.date(2024, 6, 30)
 # Headcount history window.
 HEADCOUNT_FIRST_MONTH = "1995-01"
 HEADCOUNT_LAST_MONTH = "2024-06"
-# The caller-ordered series report: this year, months in this order.
-SERIES_YEAR = 2023
-SERIES_MONTHS = [12, 1, 6, 3]
-# Upper bound on distinct reporting years (four-digit years); guards the driver-side month list.
-MAX_REPORTING_YEARS = 10_000
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.typed_spells(read_table(spark, data_dir, SPELLS))
 
 
-def _reporting_months_upto_as_of(typed: DataFrame) -> DataFrame:
-    months = ops.reporting_months(ops.years_present(typed), AS_OF.year, AS_OF.month)
-    return ops.month_starts(months.where(F.col("year") <= AS_OF.year))
+def _reporting_months(typed: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """First days of the months of all years present, up to the month of ``as_of`` (today, unless given)."""
+    as_of = as_of or dt.date.today()
+    months = ops.reporting_months(ops.years_present(typed), as_of.year, as_of.month)
+    return ops.month_starts(months.where(F.col("year") <= as_of.year))
 
 
 def turnover_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,35 +46,49 @@ def turnover_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SPELLS, ["section"]).distinct()
 
 
-def reporting_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reportable (year, month) pairs: whole years before the as-of year, then months up to the as-of month."""
-    return ops.reporting_months(ops.years_present(_typed(spark, data_dir)), AS_OF.year, AS_OF.month)
+def reporting_months(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Reportable (year, month) pairs: whole years before the year of ``as_of`` (today, unless given), then months up to its month."""
+    as_of = as_of or dt.date.today()
+    return ops.reporting_months(ops.years_present(_typed(spark, data_dir)), as_of.year, as_of.month)
 
 
-def turnover_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reporting month of every year present up to the as-of month, all sections pooled."""
+def turnover_monthly(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every reporting month of every year present up to the month of ``as_of``, all sections pooled."""
     typed = _typed(spark, data_dir)
-    months = _reporting_months_upto_as_of(typed)
-    out = ops.turnover_measures(ops.counted_spells(typed), months)
+    out = ops.turnover_measures(ops.counted_spells(typed), _reporting_months(typed, as_of))
     return out.select("year_month", "hires", "exits", "active", "turnover_pct")
 
 
-def turnover_monthly_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_monthly_by_section(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The same months for each section alone (null is its own section)."""
     typed = _typed(spark, data_dir)
-    years = [r["year"] for r in ops.years_present(typed).where(F.col("year") <= AS_OF.year).collect()]
-    if len(years) > MAX_REPORTING_YEARS:
-        raise ValueError("too many reporting years")
-    month_list = [
-        dt.date(y, m, 1) for y in sorted(years) for m in range(1, (12 if y < AS_OF.year else AS_OF.month) + 1)
-    ]
-    sections = typed.select("section").distinct()
-    grid = sections.select("section", F.explode(F.array(*[F.lit(d) for d in month_list]) if month_list
-                                                 else F.array().cast("array<date>")).alias("month"))
+    months = _reporting_months(typed, as_of).agg(F.collect_set("month")).scalar()  # calendar-bounded
+    grid = typed.select("section").distinct().select("section", F.explode(months).alias("month"))
     out = ops.turnover_measures(ops.counted_spells(typed), grid, by=["section"])
     return out.select("section", "year_month", "hires", "exits", "active", "turnover_pct")
 
 
+def turnover_for_sections(
+    spark: SparkSession, data_dir: str, sections: Sequence[str | None] | None = None, year: int | None = None,
+    months: Sequence[int] = tuple(range(1, 13)),
+) -> DataFrame:
+    """Chosen months of a year (the latest, unless given) for chosen sections taken together.
+
+    ``None`` among the sections is the null section; without ``sections`` all count.
+    """
+    typed = _typed(spark, data_dir)
+    year = year or ops.latest_year(typed).first()["year"]
+    chosen = spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in months])).alias("m"))
+    chosen = chosen.select(F.make_date(F.lit(year), "m", F.lit(1)).alias("month")).where("month is not null").distinct()
+    out = ops.turnover_measures(ops.filter_sections(ops.counted_spells(typed), sections), chosen)
+    return out.select("year_month", "hires", "exits", "active", "turnover_pct")
+
+
+def turnover_retention(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of each year's hires still employed after one year, two years and so on, as known on ``as_of`` (today, unless given)."""
+    return ops.retention(ops.counted_spells(_typed(spark, data_dir)), as_of or dt.date.today())
+
+
 def turnover_exit_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exits per year and exit reason, after the turnover exclusions (why people leave, year by year)."""
     return ops.exit_reasons(ops.counted_spells(_typed(spark, data_dir)))
@@ -91,34 +101,38 @@ def headcount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.turnover_measures(ops.counted_spells(typed), months).select("year_month", "active")
 
 
-def turnover_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures for the months of one year in a caller-given order, with labels and positions."""
+def turnover_series(
+    spark: SparkSession, data_dir: str, year: int, months: Sequence[int], sections: Sequence[str | None] | None = None
+) -> DataFrame:
+    """Measures for the months of one year in the order given, with labels and positions; for all or chosen sections."""
     typed = _typed(spark, data_dir)
     chosen = spark.range(1).select(
-        F.posexplode(F.array(*[F.lit(m) for m in SERIES_MONTHS])).alias("_pos", "_m")
-    ).select((F.col("_pos") + 1).cast("int").alias("position"), F.make_date(F.lit(SERIES_YEAR), "_m", F.lit(1)).alias("month"))
-    measures = ops.turnover_measures(ops.counted_spells(typed), chosen.select("month"))
+        F.posexplode(F.array(*[F.lit(m) for m in months])).alias("_pos", "_m")
+    ).select((F.col("_pos") + 1).cast("int").alias("position"), F.make_date(F.lit(year), "_m", F.lit(1)).alias("month"))
+    spells = ops.filter_sections(ops.counted_spells(typed), sections)
+    measures = ops.turnover_measures(spells, chosen.select("month"))
     out = chosen.join(measures, "month")
     return ops.with_labels(out).select("position", "month_label", "hires", "exits", "active", "turnover_pct")
 
 
-def employment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per badge: distinct spells, rehires and distinct days employed across overlapping spells."""
-    return ops.employment_periods(read_table(spark, data_dir, SPELLS), AS_OF.isoformat())
+def employment_periods(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per badge: distinct spells, rehires and distinct days employed across overlapping spells; open ones run to ``as_of``."""
+    return ops.employment_periods(read_table(spark, data_dir, SPELLS), (as_of or dt.date.today()).isoformat())
 
 
 # --- jobs that write -----------------------------------------------------------------------------
 
 
-def run_turnover_report(spark: SparkSession, spells: DataFrame, root: str) -> DataFrame:
-    """Monthly measures of the latest year (up to the as-of month), with labels, stored under ``root``."""
+def run_turnover_report(spark: SparkSession, spells: DataFrame, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Monthly measures of the latest year (up to the month of ``as_of``), with labels, stored under ``root``."""
+    as_of = as_of or dt.date.today()
     typed = ops.typed_spells(spells)
     year = ops.latest_year(typed).first()["year"]
     path = f"{root}/turnover_monthly"
     if year is None:
         months = spark.range(0).select(F.lit(None).cast("date").alias("month"))
     else:
-        last = 12 if year < AS_OF.year else AS_OF.month
+        last = 12 if year < as_of.year else as_of.month
         months = ops.month_range(spark, f"{year:04d}-01", f"{year:04d}-{last:02d}")
     out = ops.with_labels(ops.turnover_measures(ops.counted_spells(typed), months))
     out.select(
@@ -127,9 +141,9 @@ def run_turnover_report(spark: SparkSession, spells: DataFrame, root: str) -> Da
     return spark.read.parquet(path)
 
 
-def turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Runs the turnover job into a fresh folder and returns the stored monthly series of the latest year."""
-    return run_turnover_report(spark, read_table(spark, data_dir, SPELLS), new_run_dir(spark, "turnover_report"))
+    return run_turnover_report(spark, read_table(spark, data_dir, SPELLS), new_run_dir(spark, "turnover_report"), as_of)
 
 
 def spells_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Table readers, typed ingest with quarantine, and partition-level writers."""
+"""Table readers, typed ingest with quarantine, and tables that survive a stopped job."""
 
 from workforce.sources.tables import (
     read_parquet_or_none,
     read_table,
-    replace_partitions,
     spread_narrow_input,
     table_path,
-    upsert_partitions,
 )
 
-__all__ = ["read_parquet_or_none", "read_table", "replace_partitions", "spread_narrow_input", "table_path", "upsert_partitions"]
+__all__ = ["read_parquet_or_none", "read_table", "spread_narrow_input", "table_path"]

@@ -32,53 +32,6 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay as they are.
-
-    ``df`` must not read from ``path`` itself: stage such results first.
-    """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def upsert_partitions(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_cols: Sequence[str],
-    staging_path: str,
-) -> None:
-    """Insert or replace rows of ``updates`` by ``keys`` in a partitioned Parquet table.
-
-    Only partitions that ``updates`` touches are read and rewritten: their
-    stored rows without a newer version are kept, the updated rows replace the
-    rest. The merged partitions are staged under ``staging_path`` (a folder the
-    caller reserves for this call) and then swapped in with a dynamic partition
-    overwrite. Writes carry a ``rebalance`` hint, so adaptive execution writes
-    a few files per partition and splits a large partition over several tasks. Rows carry full values, so applying the same updates twice gives
-    the same table.
-    """
-    spark = updates.sparkSession
-    existing = read_parquet_or_none(spark, path)
-    if existing is None:
-        updates.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
-        return
-    touched = updates.select(*partition_cols).distinct()
-    kept = existing.join(touched, list(partition_cols), "left_semi").join(
-        updates.select(*keys), list(keys), "left_anti"
-    )
-    merged = kept.unionByName(updates.select(*existing.columns))
-    merged.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(
-        staging_path
-    )
-    replace_partitions(spark.read.parquet(staging_path), path, partition_cols)
-
-
 def spread_narrow_input(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Hash-spread a scan that yields fewer partitions than the cluster has task slots.
 

@@ -31,24 +31,21 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _records(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, f"{self.root}/{VERSIONS}")
+    def _latest(self) -> tuple[int, dict[str, list[str]]]:
+        """The latest committed version (0 before the first commit) and the folders of its tables."""
+        rec = read_parquet_or_none(self.spark, f"{self.root}/{VERSIONS}")
+        if rec is None:
+            return 0, {}
+        # Every commit records all tables, so the newest record of each belongs to the latest version.
+        rows = rec.groupBy("table").agg(F.max("version").alias("version"), F.max_by("folders", "version").alias("folders")).collect()
+        return max((r["version"] for r in rows), default=0), {r["table"]: list(r["folders"]) for r in rows}
 
     def latest_version(self) -> int:
-        rec = self._records()
-        if rec is None:
-            return 0
-        v = rec.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        return self._latest()[0]
 
     def current(self) -> dict[str, list[str]]:
         """Table name -> folders of the latest committed version (empty before the first commit)."""
-        rec = self._records()
-        if rec is None:
-            return {}
-        v = self.latest_version()
-        rows = rec.where(F.col("version") == v).select("table", "folders").collect()
-        return {r["table"]: list(r["folders"]) for r in rows}
+        return self._latest()[1]
 
     def read(self, name: str, initial: DataFrame | None = None) -> DataFrame | None:
         """The table's latest committed rows, or ``initial`` before the table was first committed."""
@@ -62,28 +59,37 @@ class VersionedTables:
         rewrite: dict[str, DataFrame] | None = None,
         append: dict[str, DataFrame] | None = None,
         initial: dict[str, list[str]] | None = None,
+        replace: dict[str, tuple[list[str], DataFrame]] | None = None,
     ) -> int:
         """Write ``rewrite`` tables whole and ``append`` tables as new segments, then record the version.
 
+        ``replace`` gives the segments (folders or files) of a table that stay, and the rows that take the place of the others.
         ``initial`` gives the folders of tables not yet committed here (their
         source location), so that an append can extend them.
         """
-        tables = dict(initial or {})
-        tables.update(self.current())
-        version = self.latest_version() + 1
+        latest, current = self._latest()
+        tables, version = {**(initial or {}), **current}, latest + 1
         tag = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
         for name, df in (rewrite or {}).items():
             path = f"{self.root}/{tag}/{name}"
             df.write.mode("errorifexists").parquet(path)
             tables[name] = [path]
+        for name, (kept, df) in (replace or {}).items():
+            path = f"{self.root}/{tag}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            tables[name] = [*kept, path]
         for name, df in (append or {}).items():
             path = f"{self.root}/{tag}/{name}"
             df.write.mode("errorifexists").parquet(path)
             tables[name] = [*tables.get(name, []), path]
+        self._record(version, tables)
+        return version
+
+    def _record(self, version: int, tables: dict[str, list[str]]) -> None:
+        """List the folders of all tables; with this one file the version becomes visible."""
         now = dt.datetime.now().replace(microsecond=0)
         record = self.spark.createDataFrame(
             [(version, name, folders, now) for name, folders in sorted(tables.items())],
             "version long, table string, folders array<string>, committed_at timestamp_ntz",
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSIONS}")
-        return version

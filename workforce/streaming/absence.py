@@ -10,7 +10,7 @@ on disk.
 
 Sums are kept by Spark's streaming aggregation (its state is one row per month,
 or per employee-day) and each micro-batch's changed rows, carrying full
-values, are upserted into a Parquet table partitioned by month. Replaying a
+values, are upserted into a stored table. Replaying a
 micro-batch after a failure rewrites the same values; the checkpoint records
 what was consumed, so a restart neither loses nor double-counts lines.
 """
@@ -24,9 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from workforce.functions import absence_rate, year_month
 from workforce.operators.absence import has_keys, parsed_lines
 from workforce.schemas import ABSENCE_DAY_KEY, ABSENCE_EVENTS, ABSENCE_LINE_KEY
+from workforce.sources.keyed import KeyedTable
 from workforce.streaming.common import parquet_stream, start, upsert_sink
 
 
+MONTH_KEY = ["year_month"]
+
+
 def unique_line_stream(lines: DataFrame) -> DataFrame:
     """Kept lines (readable day and keys), each (source_file, sheet_row) once, however late it arrives."""
     return parsed_lines(lines).where(has_keys()).dropDuplicates(list(ABSENCE_LINE_KEY))
@@ -50,30 +54,28 @@ def daily_stream(lines: DataFrame) -> DataFrame:
     """Running daily rows per (badge, name, section, work_date) (update mode)."""
     u = unique_line_stream(lines)
     d = u.groupBy(*ABSENCE_DAY_KEY).agg(*_sums())
-    return d.withColumn("absence_pct", absence_rate("absent_hours", "base_hours")).withColumn(
-        "year_month", year_month("work_date")
-    )
+    return d.withColumn("absence_pct", absence_rate("absent_hours", "base_hours"))
 
 
 def start_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<root>/monthly`` current from lines landing in ``landing_dir``."""
     src = parquet_stream(spark, landing_dir, ABSENCE_EVENTS, max_files_per_trigger)
-    sink = upsert_sink(f"{root}/monthly", ["year_month"], ["year_month"], f"{root}/staging")
+    sink = upsert_sink(f"{root}/monthly", MONTH_KEY)
     return start(monthly_stream(src), sink, f"{root}/checkpoint", "update")
 
 
 def start_daily(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``<root>/daily`` (partitioned by month) current from lines landing in ``landing_dir``."""
+    """Keep ``<root>/daily`` current from lines landing in ``landing_dir``."""
     src = parquet_stream(spark, landing_dir, ABSENCE_EVENTS, max_files_per_trigger)
-    sink = upsert_sink(f"{root}/daily", list(ABSENCE_DAY_KEY), ["year_month"], f"{root}/staging")
+    sink = upsert_sink(f"{root}/daily", ABSENCE_DAY_KEY)
     return start(daily_stream(src), sink, f"{root}/checkpoint", "update")
 
 
 def read_monthly(spark: SparkSession, root: str) -> DataFrame:
-    m = spark.read.parquet(f"{root}/monthly")
-    return m.select(F.col("year_month").cast("string").alias("year_month"), "absent_hours", "base_hours", "absence_pct")
+    m = KeyedTable(spark, f"{root}/monthly", MONTH_KEY).read()
+    return m.select("year_month", "absent_hours", "base_hours", "absence_pct")
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    d = spark.read.parquet(f"{root}/daily")
+    d = KeyedTable(spark, f"{root}/daily", ABSENCE_DAY_KEY).read()
     return d.select(*ABSENCE_DAY_KEY, "absent_hours", "base_hours", "absence_pct")

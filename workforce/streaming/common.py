@@ -1,15 +1,15 @@
-"""Shared pieces of the streaming jobs: sources, partition-upsert sinks, restartable runs."""
+"""Shared pieces of the streaming jobs: sources, upsert sinks, restartable runs."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from workforce.sources.tables import upsert_partitions
+from workforce.sources.keyed import KeyedTable
+from workforce.sources.versions import VersionedTables
 
 
 def parquet_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,32 +20,23 @@ def parquet_stream(spark: SparkSession, landing_dir: str, schema: StructType, ma
     return reader.parquet(landing_dir)
 
 
-def upsert_sink(
-    path: str, keys: Sequence[str], partition_cols: Sequence[str], staging_root: str
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each micro-batch's rows into ``path``.
+def upsert_sink(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each micro-batch's rows into the keyed table at ``path``.
 
-    The micro-batch is evaluated once, into its own staging folder (so a
-    replayed batch never collides with an earlier attempt), and the upsert
-    reads the staged rows.
+    A batch that is replayed after a stop writes the same values again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(f"{staging}/rows")
-        rows = batch.sparkSession.read.parquet(f"{staging}/rows")
-        if rows.isEmpty():
-            return
-        upsert_partitions(rows, path, keys, partition_cols, f"{staging}/merged")
+        KeyedTable(batch.sparkSession, path, keys).upsert(batch)
 
     return write
 
 
 def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces ``path`` with the batch (for complete-mode results)."""
+    """A ``foreachBatch`` function that makes the batch the table at ``path`` (for complete-mode results)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        VersionedTables(batch.sparkSession, path).commit(rewrite={"rows": batch})
 
     return write
 

@@ -4,7 +4,7 @@ Ratings arrive in rating_id order and are joined to the static staff and role
 tables (stream-static joins; the role catalog is broadcast). Spark's streaming
 aggregation keeps, per (employee_id, role_id), the record with the highest
 rating_id, so rows arriving out of order still resolve correctly. Changed
-pairs are upserted into a table partitioned by an employee hash bucket.
+pairs are upserted into a stored table.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from workforce.operators.skills import checked_roles
 from workforce.schemas import SKILL_RATINGS
+from workforce.sources.keyed import KeyedTable
 from workforce.streaming.common import parquet_stream, start, upsert_sink
 
-BUCKETS = 64
+PAIR = ["employee_id", "role_id"]
 
 
 def current_level_stream(ratings: DataFrame, staff: DataFrame, roles: DataFrame) -> DataFrame:
@@ -35,7 +36,6 @@ def current_level_stream(ratings: DataFrame, staff: DataFrame, roles: DataFrame)
         "level",
         "rated_at",
         "rating_id",
-        F.pmod(F.xxhash64("employee_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
     )
 
 
@@ -48,9 +48,9 @@ def start_current_levels(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     src = parquet_stream(spark, landing_dir, SKILL_RATINGS, max_files_per_trigger)
-    sink = upsert_sink(f"{root}/current_levels", ["employee_id", "role_id"], ["bucket"], f"{root}/staging")
+    sink = upsert_sink(f"{root}/current_levels", PAIR)
     return start(current_level_stream(src, staff, roles), sink, f"{root}/checkpoint", "update")
 
 
 def read_current_levels(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/current_levels").select("employee_id", "role_id", "level", "rated_at")
+    return KeyedTable(spark, f"{root}/current_levels", PAIR).read().select("employee_id", "role_id", "level", "rated_at")

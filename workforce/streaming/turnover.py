@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from workforce.operators.turnover import counted_spells, measures_from_events, month_events, month_range, typed_spells
 from workforce.schemas import EMPLOYMENT_SPELLS
+from workforce.sources.versions import VersionedTables
 from workforce.streaming.common import overwrite_sink, parquet_stream, start
 
 
@@ -31,6 +32,6 @@ def start_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_pe
 
 def read_monthly(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
     """Measures for months ``first``..``last`` (``YYYY-MM``) from the stored events."""
-    events = spark.read.parquet(f"{root}/month_events")
+    events = VersionedTables(spark, f"{root}/month_events").read("rows")
     out = measures_from_events(events, month_range(spark, first, last))
     return out.select("year_month", "hires", "exits", "active", "turnover_pct")
