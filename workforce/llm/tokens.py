@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,13 @@ CUT = re.compile(r" (?<=\S )(?=\S)")
 IRREGULAR = r" [\s\p{Z}\x0b\x1c-\x1f\x85]|[\s\p{Z}\x0b\x1c-\x1f\x85] |^ | $"
 #: Words remembered between the batches of a Python worker, and the longest word worth remembering.
 REMEMBERED, LONGEST = 300_000, 64
+#: Memory of a Python worker for words and their ids.
+REMEMBERED_BYTES = 48 << 20
 JOINED = 50
 
-Encode = Callable[[list[str]], list[bytes]]
+Encode = Callable[[list[str]], list[int]]
+#: The ids of several words in one array, and how many each word has.
+Ids = tuple[np.ndarray, np.ndarray]
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -46,7 +51,7 @@ class WordMemory:
     def __init__(self, encode: Encode):
         self.encode, self.known = encode, {}
 
-    def __call__(self, words: list[str]) -> list[bytes]:
+    def __call__(self, words: list[str]) -> list[int]:
         known = self.known
         missing = [w for w in words if w not in known]
         new = dict(zip(missing, self.encode(missing), strict=True)) if missing else {}
@@ -66,8 +71,65 @@ def remembered(key: object, make: Callable[[], Encode]) -> WordMemory:
     return _MEMORIES[key]
 
 
-def library_encoder(definition: str, lead: str) -> Encode:
-    """Encode words with the tokenizers library, each with ``lead`` before it, as little-endian 32-bit ids.
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word, computed for all at once."""
+    if not len(words):
+        return np.empty(0, np.uint64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    text = np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    lengths = np.diff(ends)
+    powers = np.cumprod(np.full(lengths.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    place = np.arange(len(text)) - np.repeat(ends[:-1], lengths)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * powers[place])])
+    return sums[ends[1:]] - sums[ends[:-1]]
+
+
+class IdMemory:
+    """Token ids of distinct words, remembered between batches in a few flat arrays of bounded size."""
+
+    def __init__(self, encode: Callable[[list[str]], Ids]):
+        self.encode = encode
+        self.hashes, self.words = np.empty(0, np.uint64), pa.array([], pa.string())
+        self.flat, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int32)
+
+    def __call__(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many words in one array, their sizes, and the place of each of ``words`` among them."""
+        hashes, known = word_hashes(words), len(self.sizes)
+        place, found = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        if known:
+            place = np.minimum(np.searchsorted(self.hashes, hashes), known - 1)
+            alike = np.flatnonzero(self.hashes[place] == hashes)
+            same = pc.equal(words.take(pa.array(alike)), self.words.take(pa.array(place[alike])))
+            found[alike] = same.to_numpy(zero_copy_only=False)
+        missing = np.flatnonzero(~found)
+        new = words.take(pa.array(missing))
+        flat, sizes = self.encode(new.to_pylist())
+        place[missing] = known + np.arange(len(missing))
+        flat, sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes])
+        if self.words.nbytes + self.flat.nbytes + 12 * known < REMEMBERED_BYTES:
+            short = pc.less_equal(pc.binary_length(new), LONGEST).to_numpy(zero_copy_only=False)
+            kept = np.concatenate([np.arange(known), known + np.flatnonzero(short)])
+            hashes = np.concatenate([self.hashes, hashes[missing]])[kept]
+            order = np.argsort(hashes)
+            self.hashes, self.flat, self.sizes = hashes[order], gather(flat, sizes, kept[order]), sizes[kept[order]]
+            self.words = pa.concat_arrays([self.words, new]).take(pa.array(kept[order]))
+        return flat, sizes, place
+
+
+_ID_MEMORIES: dict[object, IdMemory] = {}
+
+
+def remembered_ids(definition: str, lead: str) -> IdMemory:
+    """This Python worker's ids under one vocabulary, made on first use and kept for later tasks."""
+    key = (hash(definition), lead)
+    if key not in _ID_MEMORIES:
+        _ID_MEMORIES[key] = IdMemory(library_encoder(definition, lead))
+    return _ID_MEMORIES[key]
+
+
+def library_encoder(definition: str, lead: str) -> Callable[[list[str]], Ids]:
+    """Encode words with the tokenizers library, each with ``lead`` before it.
 
     Words are handed over in short joined runs with a special token between
     them, which the library always treats as a boundary.
@@ -78,27 +140,30 @@ def library_encoder(definition: str, lead: str) -> Encode:
     tokenizer = Tokenizer.from_str(definition)
     special = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special]
 
-    def each(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([lead + w for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def each(words: list[str]) -> Ids:
+        found = [x.ids for x in tokenizer.encode_batch_fast([lead + w for w in words], add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int32)
 
-    def encode(words: list[str]) -> list[bytes]:
-        if not special:
-            return each(words)
+    def runs(words: list[str]) -> Ids:
         stop, mark = special[0]
-        alone = [w for w in words if any(s in w for _, s in special)]
-        rest = [w for w in words if not any(s in w for _, s in special)] if alone else words
-        out = []
-        runs = [mark.join([lead + w for w in rest[i : i + JOINED]]) for i in range(0, len(rest), JOINED)]
-        for run in tokenizer.encode_batch_fast(runs, add_special_tokens=False):
-            ids = np.array(run.ids, "<u4")
-            raw, ends = ids.tobytes(), (np.flatnonzero(ids == stop) * 4).tolist()
-            starts = [0, *(e + 4 for e in ends)]
-            out += [raw[a:b] for a, b in zip(starts, [*ends, len(raw)], strict=True)]
-        if not alone:
-            return out
-        by_word = dict(zip(rest, out, strict=True)) | dict(zip(alone, each(alone), strict=True))
-        return [by_word[w] for w in words]
+        joined = [mark.join([lead + w for w in words[i : i + JOINED]]) + mark for i in range(0, len(words), JOINED)]
+        ids = [x.ids for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(ids), "<u4", sum(map(len, ids)))
+        return ids[ids != stop], np.diff(np.flatnonzero(ids == stop), prepend=-1).astype(np.int32) - 1
+
+    def encode(words: list[str]) -> Ids:
+        if not words:
+            return np.empty(0, "<u4"), np.empty(0, np.int32)
+        together = "\n".join(words)
+        if special and not any(s in together for _, s in special):
+            return runs(words)
+        alone = np.array([not special or any(s in w for _, s in special) for w in words], bool)
+        flat, sizes = each([w for w, a in zip(words, alone, strict=True) if a])
+        if not alone.all():
+            rest = runs([w for w, a in zip(words, alone, strict=True) if not a])
+            flat, sizes = np.concatenate([rest[0], flat]), np.concatenate([rest[1], sizes])
+        order = np.argsort(np.argsort(alone, kind="stable"))  # those encoded alone come last
+        return gather(flat, sizes, order), sizes[order]
 
     return encode
 
@@ -112,14 +177,12 @@ def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarr
     firsts = np.cumsum(counts) - counts  # each text's first word has no space before it
     codes = words.indices.to_numpy().astype(np.int64)
     opening, opened = np.unique(codes[firsts], return_inverse=True)
-    dictionary = words.dictionary
-    found = remembered((hash(definition), " "), lambda: library_encoder(definition, " "))(dictionary.to_pylist())
-    found += remembered((hash(definition), ""), lambda: library_encoder(definition, ""))(
-        dictionary.take(pa.array(opening)).to_pylist()
-    )
-    codes[firsts] = len(dictionary) + opened
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    return gather(np.frombuffer(b"".join(found), "<u4"), sizes, codes), np.add.reduceat(sizes[codes], firsts)
+    flat, sizes, place = remembered_ids(definition, " ")(words.dictionary)
+    first_flat, first_sizes, first_place = remembered_ids(definition, "")(words.dictionary.take(pa.array(opening)))
+    codes = place[codes]
+    codes[firsts] = len(sizes) + first_place[opened]
+    flat, sizes = np.concatenate([flat, first_flat]), np.concatenate([sizes, first_sizes]).astype(np.int64)
+    return gather(flat, sizes, codes), np.add.reduceat(sizes[codes], firsts)
 
 
 def gather(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
