@@ -10,6 +10,7 @@ are gathered from it.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -147,8 +148,11 @@ def library_encoder(definition: str, lead: str) -> Callable[[list[str]], Ids]:
     def runs(words: list[str]) -> Ids:
         stop, mark = special[0]
         joined = [mark.join([lead + w for w in words[i : i + JOINED]]) + mark for i in range(0, len(words), JOINED)]
-        ids = [x.ids for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(ids), "<u4", sum(map(len, ids)))
+        parts = []
+        for i in range(0, len(joined), JOINED):  # the library's results are many times as large as the ids
+            ids = [x.ids for x in tokenizer.encode_batch_fast(joined[i : i + JOINED], add_special_tokens=False)]
+            parts.append(np.fromiter(chain.from_iterable(ids), "<u4", sum(map(len, ids))))
+        ids = np.concatenate(parts)
         return ids[ids != stop], np.diff(np.flatnonzero(ids == stop), prepend=-1).astype(np.int32) - 1
 
     def encode(words: list[str]) -> Ids:
@@ -201,3 +205,12 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4
         for a, b in zip(cuts, cuts[1:], strict=False):
             if b > a:
                 yield batch.slice(a, b - a)
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give memory that this worker no longer uses back to the system, for the tasks beside and after it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+    if trim:
+        trim(0)
