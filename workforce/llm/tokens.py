@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Texts with other white space around a space are cut by CUT, the rest by a plain split.
@@ -62,11 +63,23 @@ class WordMemory:
         return found
 
 
-_MEMORIES: dict[object, WordMemory] = {}
+#: What this Python worker remembers, and the stage that it is for.
+_MEMORIES: dict[object, WordMemory | IdMemory] = {}
+_STAGE: list[int] = []
+
+
+def forget_other_stages() -> None:
+    """Drop what was remembered for another stage: workers live on, but later work may never need it."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else -1
+    if _STAGE != [stage]:
+        _MEMORIES.clear()
+        _STAGE[:] = [stage]
+        return_memory()
 
 
 def remembered(key: object, make: Callable[[], Encode]) -> WordMemory:
-    """The memory of this Python worker for ``key``, made on first use and kept for later tasks."""
+    """The memory of this Python worker for ``key``, made on first use and kept for later tasks of the stage."""
     if key not in _MEMORIES:
         _MEMORIES[key] = WordMemory(make())
     return _MEMORIES[key]
@@ -118,15 +131,12 @@ class IdMemory:
         return flat, sizes, place
 
 
-_ID_MEMORIES: dict[object, IdMemory] = {}
-
-
 def remembered_ids(definition: str, lead: str) -> IdMemory:
-    """This Python worker's ids under one vocabulary, made on first use and kept for later tasks."""
+    """This Python worker's ids under one vocabulary, made on first use and kept for later tasks of the stage."""
     key = (hash(definition), lead)
-    if key not in _ID_MEMORIES:
-        _ID_MEMORIES[key] = IdMemory(library_encoder(definition, lead))
-    return _ID_MEMORIES[key]
+    if key not in _MEMORIES:
+        _MEMORIES[key] = IdMemory(library_encoder(definition, lead))
+    return _MEMORIES[key]
 
 
 def library_encoder(definition: str, lead: str) -> Callable[[list[str]], Ids]:
@@ -198,6 +208,7 @@ def gather(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of ``column`` (one row at least)."""
+    forget_other_stages()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
