@@ -111,3 +111,14 @@ def test_grid_of_a_very_large_catalog(spark):
     assert {(r.employee_id, r.role, r.level) for r in cells.where("level > 0").collect()} == {
         (1, "role 0", 3), (1, "role 11999", 5), (2, "role 7", 1)
     }
+
+
+def test_missing_levels_are_carried_forward_within_employee_and_role(spark):
+    first, day = dt.date(2024, 1, 1), dt.timedelta(days=1)
+    rows = [
+        (1, "Weld", first, None), (1, "Weld", first + 1 * day, 3), (1, "Weld", first + 4 * day, None), (1, "Weld", first + 6 * day, 0),
+        (1, "Weld", first + 7 * day, None), (1, "Paint", first + 5 * day, None), (2, "Weld", first + 2 * day, None),
+    ]
+    filled = ops.forward_fill(spark.createDataFrame(rows, "employee_id long, role string, rated_on date, level int"))
+    assert [r.level for r in filled.where("employee_id = 1 AND role = 'Weld'").orderBy("rated_on").collect()] == [None, 3, 3, 0, 0]
+    assert {r.level for r in filled.where("employee_id = 2 OR role = 'Paint'").collect()} == {None}
