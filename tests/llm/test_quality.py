@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
-from pathlib import Path
+import re
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -129,29 +131,67 @@ def test_audit_finds_changed_missing_and_extra_records(spark):
     assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
 
 
+def _files(spark, path):
+    return spark.read.format("binaryFile").load(path).select(F.col("archive").cast("string").alias("archive"), "content")
+
+
 def test_archives_round_trip_as_files(spark, scratch):
     pages = spark.createDataFrame([(1, "http://a", "<p>é\r\n\r\nWARC/1.0</p>"), (2, None, None), (1500, "u", "x")], "page_id long, url string, html string")
     records = fixity.warc_records(pages, "2024-01-01T00:00:00Z")
     fixity.write_warc(records, f"{scratch}/warc")
-    found = fixity.read_warc(spark, f"{scratch}/warc")
-    assert {(r[0], r[1], bytes(r[2]).decode()) for r in found.collect()} == {tuple(r) for r in records.select("archive", "offset", "record").collect()}
+    found = fixity.record_index(_files(spark, f"{scratch}/warc")).collect()
+    want = {(str(r.archive), r.offset, sha256(f"{r.record}\r\n\r\n".encode()).hexdigest(), f"urn:page:{r.record_id}") for r in records.collect()}
+    assert {(r.archive, r.offset, r.record, r.record_id) for r in found} == want
 
 
 def test_damage_in_files_is_located(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "page é " * (i % 50 + 1)) for i in range(1200)], "page_id long, url string, html string")
     records = fixity.warc_records(pages, "2024-01-01T00:00:00Z").cache()
-    original, replica = f"{scratch}/audit/original", f"{scratch}/audit/replica"
-    fixity.write_warc(records, original)
+    fixity.write_warc(records, f"{scratch}/audit")
     at = {r.record_id: r.offset for r in records.collect()}
-    files = {k: bytearray(next(Path(original, f"archive={k}").glob("part-*")).read_bytes()) for k in (0, 1)}
+    original = _files(spark, f"{scratch}/audit")
+    files = {r.archive: bytearray(r.content) for r in original.collect()}
     # deliberately damaged bytes: a broken header, a wrong length, a byte that is not UTF-8, and a lost end
-    files[0][at[3]] = ord("?")
-    files[0][files[0].index(b"Content-Length: ", at[500]) + 16] = ord("0")
-    files[0][at[701] - 5] = 0xFF
-    del files[0][at[998] + 10 :]
-    for k, content in files.items():
-        Path(replica, f"archive={k}").mkdir(parents=True)
-        Path(replica, f"archive={k}", "part-0").write_bytes(content)
-    found = {tuple(r) for r in fixity.audit_files(spark, original, replica, records).collect()}
-    assert found == {(0, at[i], "changed") for i in (3, 500, 700, 998)} | {(0, at[999], "missing")}
-    assert fixity.audit_files(spark, original, original, records).count() == 0
+    files["0"][at[3]] = ord("?")
+    files["0"][files["0"].index(b"Content-Length: ", at[500]) + 16] = ord("0")
+    files["0"][at[701] - 5] = 0xFF
+    del files["0"][at[998] + 10 :]
+    replica = spark.createDataFrame([(k, bytes(v)) for k, v in files.items()], original.schema)
+    found = {(r.archive, r.record_offset, r.damage) for r in fixity.damaged_records(original, replica).collect()}
+    assert found == {("0", at[i], "changed") for i in (3, 500, 700)} | {("0", at[i], "cut") for i in (998, 999)}
+    assert fixity.damaged_records(original, original).count() == 0
+
+
+def test_damage_equals_a_comparison_of_all_bytes(spark):
+    rng = np.random.default_rng(8)
+    originals, copies, want = [], [], set()
+    for k in range(12):
+        name, content, places = f"a{k}.warc", b"", []
+        for i in range(int(rng.integers(1, 40))):
+            body = rng.bytes(int(rng.integers(0, 3000))) + b"WARC/1.1\r\n"
+            fields = f"WARC-Record-ID: <urn:{k}:{i}>\r\n" + (f"WARC-Target-URI: http://x/{i}\r\n" if i else "")
+            record = f"WARC/1.1\r\n{fields}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+            record = gzip.compress(record) if k % 2 else record
+            places.append((len(content), len(record), f"urn:{k}:{i}", f"http://x/{i}" if i else None))
+            content += record
+        # made-up damage: changed bytes, a lost end, a longer end, an emptied file, a lost file
+        copy = bytearray(content)
+        for x in rng.integers(0, len(copy), k % 4):
+            copy[x] ^= 1
+        if k in (4, 5):
+            del copy[len(copy) // 2 :]
+        copy = {6: copy + b"more", 7: None}.get(k, copy)
+        originals.append((name, content))
+        copies += [] if k == 8 else [(name, None if copy is None else bytes(copy))]
+        now = bytes(copy or b"")
+        for start, size, key, url in places:
+            if k == 8 or now[start : start + size] != content[start : start + size]:
+                damage = "file_missing" if k == 8 else "cut" if len(now) < start + size else "changed"
+                want.add((name, start, size, key, url, None, damage))
+    schema = "archive string, content binary"
+    left = spark.createDataFrame([*originals, originals[0], (None, originals[0][1]), ("empty", b""), ("null", None)], schema)
+    right = spark.createDataFrame([*copies, copies[1], ("only here", b"x"), (None, None)], schema)
+    found = fixity.damaged_records(left, right).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+    assert fixity.damaged_records(left.limit(0), right).count() == 0
+    assert fixity.damaged_records(left, right.limit(0)).count() == fixity.record_index(fixity.one_per_name(left)).count()

@@ -5,27 +5,30 @@ share a leaf, and ``FANOUT`` neighbouring nodes share a parent, up to one root
 per archive. Two replicas are compared from their roots down: only the children
 of nodes that differ are looked at, which ends at the damaged records.
 
-Files are compared by the bytes at the known offsets of their records, never by
-what a possibly damaged header says.
+An archive is a row with its name (``archive``) and its bytes (``content``). The
+intact copy tells where records begin; the other copy is cut at those places,
+never by what a possibly damaged header says.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforce.session import materialize
+from workforce.sources import read_table
 
 #: Bytes of an archive under one leaf, children of a node, and pages in one archive.
 LEAF_BYTES, FANOUT, ARCHIVE_PAGES = 1 << 16, 16, 1_000
 CRLF = "\r\n"
 HEADER = re.compile(rb"WARC/1\.[01]\r\n(.*?)\r\n\r\n", re.S)
+GZIP, GZIP_WINDOW = b"\x1f\x8b", 31
 
 
 def warc_records(pages: DataFrame, date: str) -> DataFrame:
@@ -61,54 +64,110 @@ def write_warc(records: DataFrame, path: str) -> None:
     ordered.write.partitionBy("archive").option("lineSep", CRLF * 2).text(path)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of intact files that ``write_warc`` wrote: ``archive``, ``offset``, ``record`` (binary). One task reads a whole file."""
+def header_field(head: bytes, name: bytes) -> str | None:
+    """A field's value in a record's header, or None."""
+    found = re.search(rb"(?im)^" + name + rb":[ \t]*([^\r\n]*?)[ \t]*\r?$", head)
+    return found[1].decode("utf-8", "replace") if found else None
 
-    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for archive, content in zip(frame["archive"], frame["content"], strict=True):
-                at, found = 0, []
-                while at < len(content):
-                    head = HEADER.match(content, at)
-                    if not head:
-                        raise ValueError(f"archive {archive}: no record at byte {at}")
-                    size = int(re.search(rb"(?i)^Content-Length:\s*(\d+)", head[1], re.M)[1])
-                    found.append((archive, at, content[at : head.end() + size]))
-                    at = head.end() + size + 4
-                yield pd.DataFrame(found, columns=["archive", "offset", "record"])
 
-    files = spark.read.format("binaryFile").load(path).select("archive", "content")
-    return files.mapInPandas(parse, "archive long, offset long, record binary")
+def record_places(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and header of each record of an intact file, plain or with every record compressed by itself.
 
-
-def read_ranges(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
-    """The bytes of every record in possibly damaged files: ``archive``, ``offset``, ``record`` (binary).
-
-    ``index`` has the ``archive`` and ``offset`` of the records as written. A
-    range ends where the next begins, the last one at the end of the file.
-    Records that begin after the end of a shortened file are left out; an
-    archive that isn't in ``index`` is one record.
+    A record ends where the next one begins.
+    """
+    at = 0
+    while at < len(content):
+        if content[at : at + 2] == GZIP:
+            inflate, end, start = zlib.decompressobj(GZIP_WINDOW), at, b""
+            while not inflate.eof:
+                if end >= len(content):
+                    raise ValueError(f"the compressed record at byte {at} has no end")
+                part = content[end : end + LEAF_BYTES]
+                plain = inflate.decompress(part)
+                if b"\r\n\r\n" not in start:
+                    start += plain
+                end += len(part)
+            end -= len(inflate.unused_data)
+            head = HEADER.match(start)
+        else:
+            head = HEADER.match(content, at)
+            end = head.end() + int(header_field(head[1], b"Content-Length")) + 4 if head else at
+        if not head:
+            raise ValueError(f"no record at byte {at}")
+        yield at, min(end, len(content)), head[1]
+        at = end
+
+
+def one_per_name(files: DataFrame) -> DataFrame:
+    """``archive`` and ``content``, each name once: of several files with one name, the first in byte order."""
+    return files.where("archive IS NOT NULL").groupBy("archive").agg(F.min("content").alias("content"))
+
+
+def record_index(files: DataFrame) -> DataFrame:
+    """All records of intact files: ``archive``, ``offset``, ``length``, three header fields, and the SHA-256 of the stored bytes as ``record``.
+
+    Files without name or content have no records.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, content, offsets in zip(*batch.columns, strict=True):
-                data = content.as_buffer()
-                starts = [x for x in offsets.as_py() or [0] if x < data.size]
-                ends = np.array([*starts, data.size], np.int64)
-                record = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), data]).cast(pa.binary())
-                columns = [pa.array([archive.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int64()), record]
-                yield pa.RecordBatch.from_arrays(columns, ["archive", "offset", "record"])
-
-    files = spark.read.format("binaryFile").load(path).select(F.col("archive").cast("long").alias("archive"), "content")
-    offsets = index.groupBy("archive").agg(F.sort_array(F.collect_set("offset")).alias("offsets"))
-    joined = files.join(offsets.hint("shuffle_hash"), "archive", "left").select("archive", "content", "offsets")
-    return joined.mapInArrow(cut, "archive long, offset long, record binary")
-
-
-def audit_files(spark: SparkSession, original: str, replica: str, index: DataFrame) -> DataFrame:
-    """``audit`` of two folders of archives, whose records were written at the offsets in ``index``."""
-    return audit(read_ranges(spark, original, index), read_ranges(spark, replica, index))
+            for archive, content in zip(*batch.columns, strict=True):
+                data = memoryview(content.as_buffer() or b"").cast("B")
+                rows = [
+                    (start, end - start, (header_field(head, b"WARC-Record-ID") or "").strip("<>") or None,
+                     header_field(head, b"WARC-Target-URI"), header_field(head, b"WARC-Block-Digest"), sha256(data[start:end]).hexdigest())
+                    for start, end, head in record_places(data)
+                ]
+                if rows:
+                    offset, length, *texts = zip(*rows, strict=True)
+                    columns = [pa.array([archive.as_py()] * len(rows)), pa.array(offset, pa.int64()), pa.array(length, pa.int64())]
+                    yield pa.RecordBatch.from_arrays([*columns, *(pa.array(t, pa.string()) for t in texts)], names)
+
+    names = ["archive", "offset", "length", "record_id", "url", "block_digest", "record"]
+    schema = "archive string, offset long, length long, record_id string, url string, block_digest string, record string"
+    return files.select(F.col("archive").cast("string"), "content").mapInArrow(parse, schema)
+
+
+def hashes_at(files: DataFrame, index: DataFrame) -> DataFrame:
+    """What possibly damaged files hold at the places in ``index``: ``archive``, ``offset``, ``size`` of the file, and SHA-256 as ``record``."""
+    places = index.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    content = F.coalesce("content", F.lit(b""))
+    found = F.transform(
+        "places",
+        lambda p: F.struct(
+            p["offset"].alias("offset"),
+            F.sha2(F.substring(content, (p["offset"] + 1).cast("int"), p["length"].cast("int")), 256).alias("record"),
+        ),
+    )
+    hashed = files.join(places, "archive").select("archive", F.octet_length(content).cast("long").alias("size"), found.alias("found"))
+    return hashed.select("archive", "size", F.inline("found"))
+
+
+def damaged_records(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Records of the intact ``originals`` whose bytes are not the same in ``copies``.
+
+    Gives ``archive``, ``record_offset``, ``record_bytes``, ``record_id``,
+    ``url``, ``block_digest`` and ``damage``: ``file_missing`` if no copy has the
+    archive's name, ``cut`` if the copy ends before the record does, else
+    ``changed``. What only the copies have doesn't matter. A copy without
+    content is an empty file.
+    """
+    index = materialize(record_index(one_per_name(originals)), "archive-index")
+    found = materialize(hashes_at(one_per_name(copies), index), "copied-records")
+    differ = audit(index, found).select("archive", "offset")
+    sizes = found.select("archive", "offset", "size")
+    damage = F.when(F.col("size").isNull(), "file_missing").when(F.col("size") < F.col("offset") + F.col("length"), "cut").otherwise("changed")
+    return (
+        index.join(differ, ["archive", "offset"])
+        .join(sizes, ["archive", "offset"], "left")
+        .select("archive", F.col("offset").alias("record_offset"), F.col("length").alias("record_bytes"),
+                "record_id", "url", "block_digest", damage.alias("damage"))
+    )
+
+
+def archive_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that is damaged or lost in the second copy of the web archives, and where it lies."""
+    return damaged_records(read_table(spark, data_dir, "web_archives"), read_table(spark, data_dir, "web_archive_copies"))
 
 
 def merkle_levels(records: DataFrame, label: str) -> list[DataFrame]:
