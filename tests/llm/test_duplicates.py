@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+import regex
 from tests.llm.texts import documents, empty
 
 from workforce.llm import line_dedup, simhash
@@ -51,13 +53,14 @@ def test_components_of_a_long_path(spark):
 
 
 def _tokens(line: str) -> frozenset:
-    words = [w for w in line.lower().replace("\t", " ").split(" ") if w]
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
+    return frozenset(w.lower() for w in regex.findall(r"[\p{L}\p{M}\p{Nd}]+", line))
 
 
-def test_lines_go_when_an_earlier_line_is_similar(spark):
+@pytest.mark.parametrize("common", [500, 3])
+def test_lines_go_when_an_earlier_line_is_similar(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
     base = " ".join(f"w{i}" for i in range(60))
-    extra = [base, f"start of another\n{base} end\nlast words", base.replace("w59", "x"), f"{base}\n{base}", "w1 w2 w3", "W1 w2 w3", "w3 w2 w1"]
+    extra = [base, f"start of another\n{base} end\nlast words", base.replace("w59", "x"), f"{base}\n{base}", "w1 w2 w3", "W1, w2 w3!", "w3 w2 w1 w1", "a b c d e", "a b c d e f", "a b c d f g", "...", "É1 é"]
     docs = documents(spark, extra)
     rows = {(r.doc_id, r.text) for r in docs.collect()}
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
