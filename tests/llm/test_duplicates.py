@@ -78,3 +78,13 @@ def test_lines_go_when_an_earlier_line_is_similar(spark, monkeypatch, common):
     got = sorted((str(r.doc_id), str(r.text)) for r in found.collect())
     assert got == sorted((str(r.doc_id), str(want[r.doc_id, r.text])) for r in docs.collect())
     assert line_dedup.dedup_lines(empty(spark)).count() == 0
+
+
+def test_prefixes_begin_with_the_words_that_fewest_lines_have(spark):
+    # made-up lines: w0 stands in 1 line, w1 in 2, w2 in 4, ... w8 in 256
+    texts = [" ".join(f"w{i}" for i in range(9) if line < 2**i) for line in range(256)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "_row long, text string")
+    lines = line_dedup.lines_of(docs)
+    longest = line_dedup.line_sets(lines, line_dedup.rarity(lines), 0.8).where("n = 9").first()
+    levels = [code >> 56 for code in longest.prefix]
+    assert levels == [line_dedup.level_of(2**i) for i in range(len(levels))] and len(set(levels)) == len(levels)
