@@ -6,6 +6,7 @@ import glob
 
 import pytest
 
+from workforce.sources import tables
 from workforce.sources.keyed import MAX_SEGMENTS, KeyedTable
 from workforce.sources.tables import spread_narrow_input
 from workforce.sources.versions import VersionedTables
@@ -55,3 +56,11 @@ def test_spread_only_narrow_scans(spark, scratch):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     wide = spark.range(0, 1000, numPartitions=target * 2)
     assert spread_narrow_input(wide) is wide
+
+
+def test_a_narrow_scan_of_many_rows_is_spread_over_more_tasks_than_cores(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    spread = spread_narrow_input(spark.range(0, 30 * cores, 1, 1), ["id"])
+    assert spread.rdd.getNumPartitions() == 3 * cores
+    assert spread.count() == 30 * cores
