@@ -126,7 +126,8 @@ def absence_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_reload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbook lines (source_file, sheet_row) present more than once, with their number of copies."""
-    return ops.reload_duplicates(read_table(spark, data_dir, ABSENCE, ["source_file", "sheet_row"]))
+    lines = read_table(spark, data_dir, ABSENCE, ["source_file", "sheet_row"])
+    return ops.reload_duplicates(spread_narrow_input(lines, ABSENCE_LINE_KEY))
 
 
 def absence_distinct_employees_approx(spark: SparkSession, data_dir: str) -> DataFrame:
