@@ -60,3 +60,8 @@ def test_absence_reports_shuffle_twice(spark, sf0001, fn):
     text = plan_text(fn(spark, sf0001))
     exchanges = [line for line in text.split("\n") if "Exchange " in line and "Broadcast" not in line]
     assert len(exchanges) == 2, exchanges
+
+
+def test_quarantine_shuffles_only_failing_lines(spark, sf0001):
+    before_shuffles = plan_text(absence.absence_quarantine(spark, sf0001)).rsplit("Exchange ", 1)[1]
+    assert any("Filter" in line and "absent_hours" in line for line in before_shuffles.split("\n"))

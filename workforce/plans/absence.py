@@ -16,7 +16,7 @@ from workforce.operators.forecast import section_rate_forecast
 from workforce.session import materialize, new_run_dir
 from workforce.schemas import ABSENCE_LINE_KEY
 from workforce.sources import read_table, spread_narrow_input
-from workforce.sources.ingest import AbsenceStore, checked_lines, quarantined_absence
+from workforce.sources.ingest import AbsenceStore, quarantined_absence
 from workforce.sources.keyed import KeyedTable
 from workforce.sources.versions import VersionedTables
 from workforce.sources.workbooks import absence_workbook_lines
@@ -200,7 +200,7 @@ def absence_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable lines with the first failing check."""
-    return quarantined_absence(checked_lines(ops.check_required_columns(read_table(spark, data_dir, ABSENCE))))
+    return quarantined_absence(ops.check_required_columns(read_table(spark, data_dir, ABSENCE)))
 
 
 def absence_report(spark: SparkSession, data_dir: str) -> DataFrame:
