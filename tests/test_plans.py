@@ -56,10 +56,10 @@ def test_skill_grid_has_no_cross_join(spark, sf0001):
 
 @pytest.mark.parametrize("fn", [absence.absence_monthly, absence.absence_daily, absence.absence_employee_monthly])
 def test_absence_reports_shuffle_twice(spark, sf0001, fn):
-    """One shuffle on the line key (reused by the de-duplication) and one for the report's grain."""
+    """One shuffle on the line key (reused by the de-duplication) and one for the report's grain; the daily table needs only its own."""
     text = plan_text(fn(spark, sf0001))
     exchanges = [line for line in text.split("\n") if "Exchange " in line and "Broadcast" not in line]
-    assert len(exchanges) == 2, exchanges
+    assert len(exchanges) == (1 if fn is absence.absence_daily else 2), exchanges
 
 
 def test_quarantine_shuffles_only_failing_lines(spark, sf0001):

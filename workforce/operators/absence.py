@@ -16,7 +16,8 @@ Rules shared by every report:
 
 Every aggregate below runs directly on the kept lines with map-side partial
 aggregation, rather than stacking a monthly roll-up on the daily one, so each
-report costs one de-duplication shuffle plus one small aggregation shuffle.
+report costs one de-duplication shuffle plus one small aggregation shuffle. The
+daily table is nearly as long as the lines, so it is made with a single shuffle.
 """
 
 from __future__ import annotations
@@ -105,6 +106,16 @@ def kept_lines(
     return chosen(keyed).dropDuplicates(list(ABSENCE_LINE_KEY)).where(F.col("work_date").isNotNull())
 
 
+def lines_by_day(events: DataFrame, tasks: int) -> DataFrame:
+    """The :func:`kept_lines`, all lines of an employee-day in one of ``tasks`` tasks.
+
+    Copies of a line are equal, so they meet there too: the de-duplication and
+    the sums of :func:`daily` need no further shuffle.
+    """
+    keyed = parsed_lines(events).where(has_keys()).repartition(tasks, *ABSENCE_DAY_KEY)
+    return keyed.dropDuplicates([*ABSENCE_DAY_KEY, *ABSENCE_LINE_KEY])
+
+
 def _hour_sums() -> list[Column]:
     return [
         F.coalesce(F.sum("absent_hours"), F.lit(0.0)).alias("absent_hours"),

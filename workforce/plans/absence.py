@@ -15,9 +15,10 @@ from workforce.operators import absence as ops
 from workforce.operators.forecast import section_rate_forecast
 from workforce.session import materialize, new_run_dir
 from workforce.schemas import ABSENCE_LINE_KEY
-from workforce.sources import read_table, spread_narrow_input
+from workforce.sources import read_table, spread_narrow_input, tasks_for
 from workforce.sources.ingest import AbsenceStore, quarantined_absence
 from workforce.sources.keyed import KeyedTable
+from workforce.sources.tables import ROWS_PER_TASK
 from workforce.sources.versions import VersionedTables
 from workforce.sources.workbooks import absence_workbook_lines
 
@@ -34,6 +35,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.kept_lines(_events(spark, data_dir))
 
 
+def _lines_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = ops.check_required_columns(read_table(spark, data_dir, ABSENCE)).select(*REPORT_COLUMNS)
+    return ops.lines_by_day(events, tasks_for(events, ROWS_PER_TASK // 2))  # each task groups its rows twice
+
+
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the eight required columns the absence table has (schema only)."""
     return ops.required_columns_report(read_table(spark, data_dir, ABSENCE))
@@ -41,7 +47,7 @@ def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absent and base hours and the absence rate per (badge, name, section, day), with the day's month."""
-    return ops.daily(_lines(spark, data_dir))
+    return ops.daily(_lines_by_day(spark, data_dir))
 
 
 def absence_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +143,7 @@ def absence_distinct_employees_approx(spark: SparkSession, data_dir: str) -> Dat
 
 def absence_daily_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the daily rates of each month."""
-    return ops.daily_rate_quantiles(_lines(spark, data_dir))
+    return ops.daily_rate_quantiles(_lines_by_day(spark, data_dir))
 
 
 # --- jobs that write -----------------------------------------------------------------------------

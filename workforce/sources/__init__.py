@@ -5,6 +5,7 @@ from workforce.sources.tables import (
     read_table,
     spread_narrow_input,
     table_path,
+    tasks_for,
 )
 
-__all__ = ["read_parquet_or_none", "read_table", "spread_narrow_input", "table_path"]
+__all__ = ["read_parquet_or_none", "read_table", "spread_narrow_input", "table_path", "tasks_for"]
