@@ -8,7 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from workforce.schemas import ABSENCE_EVENTS, EMPLOYMENT_SPELLS
+from workforce.schemas import ABSENCE_DAY_KEY, ABSENCE_EVENTS, ABSENCE_LINE_KEY, EMPLOYMENT_SPELLS
+from workforce.sources import keyed
 from workforce.streaming import absence as absence_stream
 from workforce.streaming import turnover as turnover_stream
 
@@ -63,6 +64,39 @@ def test_monthly_and_daily_absence_streams_survive_a_restart(spark, scratch):
     assert daily == [("1", "2024-01-10", 2.5, 8.0), ("1", "2024-01-11", 1.0, 8.0), ("2", "2024-02-01", 8.0, 8.0), ("2", "2024-02-02", 4.0, 8.0)]
 
 
+def test_absence_streams_hold_no_lines_in_memory_and_count_copies_in_later_batches_once(spark, scratch):
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    t = dt.datetime(2024, 2, 3)
+    line = ("2024-01-10", "1", "A", "c", "S", "e", "2", "8", "jan.xlsx", 2, t)
+    other = ("2024-01-10", "1", "A", "c", "S", "e", "1", "0", "jan.xlsx", 3, t)
+    for job, read in (
+        (absence_stream.start_daily, absence_stream.read_daily),
+    ):
+        landing, out = f"{root}/{job.__name__}/landing", f"{root}/{job.__name__}"
+        _land(spark, [line], ABSENCE_EVENTS, landing)
+        q = job(spark, landing, out)
+        for _ in range(2):
+            q.processAllAvailable()
+            assert not any(p["stateOperators"] for p in q.recentProgress)
+            _land(spark, [line, other], ABSENCE_EVENTS, landing)
+        q.processAllAvailable()
+        q.stop()
+        assert [(r.absent_hours, r.base_hours) for r in read(spark, out).collect()] == [(3.0, 8.0)]
+
+
+def test_a_batch_repeated_after_a_stop_adds_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_SEGMENTS", 2)
+    path = tempfile.mkdtemp(prefix="stream-", dir=scratch) + "/daily"
+    rows = [("2024-01-10", "1", "A", "c", "S", "e", "2", "8", "jan.xlsx", i, dt.datetime(2024, 2, 3)) for i in range(3)]
+    batch = spark.createDataFrame(rows, ABSENCE_EVENTS)
+    write = absence_stream.adding_sink(path, ABSENCE_DAY_KEY, absence_stream.daily_hours)
+    for _ in range(3):  # enough to merge the segments too
+        write(batch, 0)
+    table = keyed.SummedTable(spark, path, ABSENCE_DAY_KEY, ABSENCE_LINE_KEY)
+    assert [tuple(r) for r in table.read().collect()] == [("1", "A", "S", dt.date(2024, 1, 10), 6.0, 24.0)]
+    assert all(len(folders) <= 2 for folders in table.versions.current().values())
+
+
 def test_turnover_stream_counts_late_rows_in_every_month_they_affect(spark, scratch):
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     landing = f"{root}/landing"

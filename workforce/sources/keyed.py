@@ -7,6 +7,8 @@ its restart writes the same rows again. Readers take each key's row from the new
 Now and then the newest segments are merged into one: those about as large as all newer
 ones together, so that a row is rewritten a few times in all and the large old
 segments seldom.
+
+In a :class:`SummedTable` an upsert adds to the row of its key instead of replacing it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.sources.versions import VersionedTables
@@ -66,3 +68,55 @@ class KeyedTable:
             start -= 1
             total += sizes.get(start, 0)
         self.versions.commit(replace={self.name: (folders[:start], self._merged(folders[start:]))})
+
+
+class SummedTable(KeyedTable):
+    """Sums by ``keys``: an upsert adds its numbers to those that a key has, or inserts the key.
+
+    Every upsert names the ``sources`` rows that it counted, which are recorded in
+    the same commit. A writer that leaves out what :meth:`uncounted` leaves out
+    counts each source row once, also when it stopped and repeats its last upsert.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], source_keys: Sequence[str]):
+        super().__init__(spark, root, keys)
+        self.source_keys = list(source_keys)
+        self.counted = KeyLog(spark, root, source_keys, "counted")
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*folders)
+        if len(folders) == 1:
+            return rows
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in self.keys])
+
+    def uncounted(self, sources: DataFrame) -> DataFrame:
+        """The rows of ``sources`` whose keys no upsert has counted yet.
+
+        Only counted rows with the same first key (such as the file that a line is from) are compared.
+        """
+        counted = self.counted.read()
+        if counted is None:
+            return sources
+        group = self.source_keys[0]
+        groups = sources.select(F.col(group).alias("_group")).distinct()
+        again = counted.join(groups, F.col(group).eqNullSafe(F.col("_group")), "left_semi")
+        if again.isEmpty():
+            return sources
+        again = again.select(*[F.col(c).alias(f"_{c}") for c in self.source_keys])
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.source_keys])
+        return sources.join(again, same, "left_anti")
+
+    def add(self, rows: DataFrame, sources: DataFrame) -> None:
+        """Add ``rows``, which hold each key once and all columns, and record that ``sources`` are counted."""
+        self.versions.commit(append={self.name: rows, self.counted.name: sources.select(*self.source_keys)})
+        folders = self.versions.current()
+        for table in (self, self.counted):
+            if len(folders[table.name]) > MAX_SEGMENTS:
+                table.merge_newest()
+
+
+class KeyLog(KeyedTable):
+    """Keys alone, as they came: merging segments only joins their files, and a key may be listed again."""
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*folders)

@@ -1,34 +1,36 @@
 """Streaming absence reports: monthly totals and the daily table, kept current as lines arrive.
 
 Lines arrive in load order; a line may belong to any earlier month (late
-corrections), and a line loaded twice arrives as exact copies with the same
-``loaded_at``. Copies are dropped by Spark's streaming de-duplication, which
-remembers the key of every line: without a watermark, a line counts however late
-it arrives. That state grows with the feed, so run large feeds with the RocksDB
-state store (``spark.sql.streaming.stateStore.providerClass``), which keeps it
-on disk.
-
-Sums are kept by Spark's streaming aggregation (its state is one row per month,
-or per employee-day) and each micro-batch's changed rows, carrying full
-values, are upserted into a stored table. Replaying a
-micro-batch after a failure rewrites the same values; the checkpoint records
-what was consumed, so a restart neither loses nor double-counts lines.
+corrections), and a line loaded twice arrives as exact copies. A line counts
+however late it arrives, and once however often.
+
+The monthly report leaves this to Spark's streaming de-duplication and aggregation.
+For the daily table, each micro-batch sums its own new lines and adds them to a stored table. The keys
+of the lines it counted are stored in the same commit, and later batches look
+up those of their own workbooks there. So nothing is held in memory between
+batches, and the work for a batch follows from its own lines. A batch that
+is replayed after a failure finds its lines counted and adds nothing; the checkpoint
+records what was consumed, so a restart neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from workforce.functions import absence_rate, year_month
+from workforce.operators import absence as ops
 from workforce.operators.absence import has_keys, parsed_lines
 from workforce.schemas import ABSENCE_DAY_KEY, ABSENCE_EVENTS, ABSENCE_LINE_KEY
-from workforce.sources.keyed import KeyedTable
+from workforce.sources.keyed import KeyedTable, SummedTable
+from workforce.sources.tables import ROWS_PER_TASK, tasks_for
 from workforce.streaming.common import parquet_stream, start, upsert_sink
 
-
 MONTH_KEY = ["year_month"]
+HOURS = ["absent_hours", "base_hours"]
 
 
 def unique_line_stream(lines: DataFrame) -> DataFrame:
@@ -50,11 +52,20 @@ def monthly_stream(lines: DataFrame) -> DataFrame:
     return m.withColumn("absence_pct", absence_rate("absent_hours", "base_hours"))
 
 
-def daily_stream(lines: DataFrame) -> DataFrame:
-    """Running daily rows per (badge, name, section, work_date) (update mode)."""
-    u = unique_line_stream(lines)
-    d = u.groupBy(*ABSENCE_DAY_KEY).agg(*_sums())
-    return d.withColumn("absence_pct", absence_rate("absent_hours", "base_hours"))
+def daily_hours(lines: DataFrame) -> DataFrame:
+    """Hours per (badge, name, section, work_date) over unique lines."""
+    tasks = tasks_for(lines, ROWS_PER_TASK // 2)  # each task groups its rows twice
+    return ops.daily(ops.lines_by_day(lines, tasks)).select(*ABSENCE_DAY_KEY, *HOURS)
+
+
+def adding_sink(path: str, keys: Sequence[str], hours: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds the ``hours`` of each micro-batch's new lines to the table at ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = SummedTable(batch.sparkSession, path, keys, ABSENCE_LINE_KEY)
+        table.add(hours(table.uncounted(batch)), batch)
+
+    return write
 
 
 def start_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -67,8 +78,12 @@ def start_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_pe
 def start_daily(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<root>/daily`` current from lines landing in ``landing_dir``."""
     src = parquet_stream(spark, landing_dir, ABSENCE_EVENTS, max_files_per_trigger)
-    sink = upsert_sink(f"{root}/daily", ABSENCE_DAY_KEY)
-    return start(daily_stream(src), sink, f"{root}/checkpoint", "update")
+    return start(src, adding_sink(f"{root}/daily", ABSENCE_DAY_KEY, daily_hours), f"{root}/checkpoint", "append")
+
+
+def _read(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    hours = SummedTable(spark, path, keys, ABSENCE_LINE_KEY).read()
+    return hours.select(*keys, *HOURS, absence_rate(*HOURS).alias("absence_pct"))
 
 
 def read_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -77,5 +92,4 @@ def read_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    d = KeyedTable(spark, f"{root}/daily", ABSENCE_DAY_KEY).read()
-    return d.select(*ABSENCE_DAY_KEY, "absent_hours", "base_hours", "absence_pct")
+    return _read(spark, f"{root}/daily", ABSENCE_DAY_KEY)
