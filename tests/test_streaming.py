@@ -70,6 +70,7 @@ def test_absence_streams_hold_no_lines_in_memory_and_count_copies_in_later_batch
     line = ("2024-01-10", "1", "A", "c", "S", "e", "2", "8", "jan.xlsx", 2, t)
     other = ("2024-01-10", "1", "A", "c", "S", "e", "1", "0", "jan.xlsx", 3, t)
     for job, read in (
+        (absence_stream.start_monthly, absence_stream.read_monthly),
         (absence_stream.start_daily, absence_stream.read_daily),
     ):
         landing, out = f"{root}/{job.__name__}/landing", f"{root}/{job.__name__}"

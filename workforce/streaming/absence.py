@@ -4,8 +4,7 @@ Lines arrive in load order; a line may belong to any earlier month (late
 corrections), and a line loaded twice arrives as exact copies. A line counts
 however late it arrives, and once however often.
 
-The monthly report leaves this to Spark's streaming de-duplication and aggregation.
-For the daily table, each micro-batch sums its own new lines and adds them to a stored table. The keys
+Each micro-batch sums its own new lines and adds them to a stored table. The keys
 of the lines it counted are stored in the same commit, and later batches look
 up those of their own workbooks there. So nothing is held in memory between
 batches, and the work for a batch follows from its own lines. A batch that
@@ -18,38 +17,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from workforce.functions import absence_rate, year_month
+from workforce.functions import absence_rate
 from workforce.operators import absence as ops
-from workforce.operators.absence import has_keys, parsed_lines
 from workforce.schemas import ABSENCE_DAY_KEY, ABSENCE_EVENTS, ABSENCE_LINE_KEY
-from workforce.sources.keyed import KeyedTable, SummedTable
+from workforce.sources.keyed import SummedTable
 from workforce.sources.tables import ROWS_PER_TASK, tasks_for
-from workforce.streaming.common import parquet_stream, start, upsert_sink
+from workforce.streaming.common import parquet_stream, start
 
 MONTH_KEY = ["year_month"]
 HOURS = ["absent_hours", "base_hours"]
 
 
-def unique_line_stream(lines: DataFrame) -> DataFrame:
-    """Kept lines (readable day and keys), each (source_file, sheet_row) once, however late it arrives."""
-    return parsed_lines(lines).where(has_keys()).dropDuplicates(list(ABSENCE_LINE_KEY))
-
-
-def _sums() -> list:
-    return [
-        F.coalesce(F.sum("absent_hours"), F.lit(0.0)).alias("absent_hours"),
-        F.coalesce(F.sum("base_hours"), F.lit(0.0)).alias("base_hours"),
-    ]
-
-
-def monthly_stream(lines: DataFrame) -> DataFrame:
-    """Running monthly totals (update mode: changed months only)."""
-    u = unique_line_stream(lines)
-    m = u.groupBy(year_month("work_date").alias("year_month")).agg(*_sums())
-    return m.withColumn("absence_pct", absence_rate("absent_hours", "base_hours"))
+def monthly_hours(lines: DataFrame) -> DataFrame:
+    """Hours per month over unique lines."""
+    return ops.monthly(ops.kept_lines(lines)).select(*MONTH_KEY, *HOURS)
 
 
 def daily_hours(lines: DataFrame) -> DataFrame:
@@ -71,8 +54,7 @@ def adding_sink(path: str, keys: Sequence[str], hours: Callable[[DataFrame], Dat
 def start_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<root>/monthly`` current from lines landing in ``landing_dir``."""
     src = parquet_stream(spark, landing_dir, ABSENCE_EVENTS, max_files_per_trigger)
-    sink = upsert_sink(f"{root}/monthly", MONTH_KEY)
-    return start(monthly_stream(src), sink, f"{root}/checkpoint", "update")
+    return start(src, adding_sink(f"{root}/monthly", MONTH_KEY, monthly_hours), f"{root}/checkpoint", "append")
 
 
 def start_daily(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -87,8 +69,7 @@ def _read(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
 
 
 def read_monthly(spark: SparkSession, root: str) -> DataFrame:
-    m = KeyedTable(spark, f"{root}/monthly", MONTH_KEY).read()
-    return m.select("year_month", "absent_hours", "base_hours", "absence_pct")
+    return _read(spark, f"{root}/monthly", MONTH_KEY)
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
